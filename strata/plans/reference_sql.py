@@ -1,0 +1,325 @@
+"""Reference SQL (DuckDB dialect) stating what several claim queries
+return, over the stored tables registered as views under their names.
+
+Tests run each text in DuckDB and compare it with the Spark query of the
+same name.  Timestamps are returned as UTC wall-clock values.
+"""
+
+from __future__ import annotations
+
+# Latest version per claim, with the same tie-breaks as the Spark job.
+_LATEST = """
+latest AS (
+  SELECT * FROM {bronze}
+  QUALIFY row_number() OVER (
+    PARTITION BY claim_id
+    ORDER BY received_at DESC NULLS LAST, claim_amount DESC NULLS LAST,
+             status ASC NULLS LAST, member_id ASC NULLS LAST, payer_id ASC NULLS LAST,
+             provider_npi ASC NULLS LAST, claim_type ASC NULLS LAST, service_date ASC NULLS LAST,
+             diagnosis_codes ASC NULLS LAST, procedure_codes ASC NULLS LAST,
+             place_of_service ASC NULLS LAST, enqueued_at ASC NULLS LAST, _ingested_at ASC NULLS LAST) = 1
+)"""
+
+_REASONS = """list_filter([
+    CASE WHEN claim_id IS NULL THEN 'null:claim_id' END,
+    CASE WHEN member_id IS NULL THEN 'null:member_id' END,
+    CASE WHEN payer_id IS NULL THEN 'null:payer_id' END,
+    CASE WHEN claim_amount IS NULL THEN 'null:claim_amount' END,
+    CASE WHEN service_date IS NULL THEN 'null:service_date' END,
+    CASE WHEN status IS NULL THEN 'null:status' END,
+    CASE WHEN claim_amount <= 0 THEN 'invalid:claim_amount_not_positive' END,
+    CASE WHEN claim_amount > 10000000 THEN 'suspect:claim_amount_exceeds_10M' END], lambda x: x IS NOT NULL)"""
+
+_CATEGORY = """CASE WHEN upper(trim({c}, ' ')) IN ('MEDICAL', 'PHARMACY', 'DENTAL', 'VISION', 'BEHAVIORAL')
+       THEN upper(trim({c}, ' ')) ELSE 'OTHER' END"""
+
+# Refined latest versions: category, UTC calendar and failure reasons.
+_CANDIDATES = _LATEST + """,
+candidates AS (
+  SELECT claim_id, member_id, payer_id, provider_npi,
+         """ + _CATEGORY.format(c="claim_type") + """ AS claim_type,
+         claim_amount, service_date, received_at, status,
+         CAST(service_date AT TIME ZONE 'UTC' AS DATE) AS service_date_dt,
+         CAST(date_trunc('month', service_date AT TIME ZONE 'UTC') AS TIMESTAMP) AS claim_month,
+         """ + _REASONS + """ AS _failure_reasons
+  FROM latest
+),
+valid AS (SELECT * FROM candidates WHERE len(_failure_reasons) = 0)"""
+
+
+def _with(body: str, bronze: str = "claim_events") -> str:
+    return "WITH " + _CANDIDATES.format(bronze=bronze) + "\n" + body
+
+
+NORMALIZE_CLAIM_TYPE = """
+SELECT raw_claim_type, """ + _CATEGORY.format(c="raw_claim_type") + """ AS claim_type, row_count
+FROM (SELECT claim_type AS raw_claim_type, count(*) AS row_count FROM claim_events GROUP BY claim_type) AS t
+"""
+
+DERIVE_SERVICE_CALENDAR = """
+SELECT claim_id, service_date AT TIME ZONE 'UTC' AS service_date,
+       CAST(service_date AT TIME ZONE 'UTC' AS DATE) AS service_date_dt,
+       CAST(date_trunc('month', service_date AT TIME ZONE 'UTC') AS TIMESTAMP) AS claim_month
+FROM claim_events
+"""
+
+CLAIM_FAILURE_REASONS = """
+SELECT claim_id, received_at AT TIME ZONE 'UTC' AS received_at, claim_amount,
+       """ + _REASONS + """ AS _failure_reasons,
+       len(""" + _REASONS + """) = 0 AS is_valid
+FROM claim_events
+"""
+
+LATEST_CLAIM_VERSION = "WITH " + _LATEST.format(bronze="claim_events") + """
+SELECT claim_id, member_id, payer_id, provider_npi, claim_type, claim_amount,
+       service_date AT TIME ZONE 'UTC' AS service_date, received_at AT TIME ZONE 'UTC' AS received_at,
+       diagnosis_codes, procedure_codes, status, enqueued_at AT TIME ZONE 'UTC' AS enqueued_at,
+       _ingested_at AT TIME ZONE 'UTC' AS _ingested_at, _source, place_of_service
+FROM latest
+"""
+
+PAYER_DAILY_DENIAL_RATE = _with("""
+SELECT payer_id, claim_type, service_date_dt, claim_month,
+       count(claim_id) AS claim_count, sum(claim_amount) AS total_claim_amount,
+       count(*) FILTER (WHERE status = 'denied') AS denied_count,
+       CASE WHEN count(claim_id) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE status = 'denied')) / count(claim_id) END AS denial_rate
+FROM valid GROUP BY payer_id, claim_type, service_date_dt, claim_month
+""")
+
+# Stored rows against incoming latest valid versions.
+_CLASSIFIED = """,
+stored AS (
+  SELECT claim_id, received_at,
+         CAST(claim_month AT TIME ZONE 'UTC' AS TIMESTAMP) AS claim_month, claim_type
+  FROM claim_current
+),
+classified AS (
+  SELECT coalesce(v.claim_id, s.claim_id) AS claim_id,
+         CASE WHEN s.claim_id IS NULL THEN 'insert'
+              WHEN v.claim_id IS NULL THEN 'keep'
+              WHEN v.received_at > s.received_at OR (s.received_at IS NULL AND v.received_at IS NOT NULL)
+                THEN 'update'
+              ELSE 'stale' END AS action,
+         s.claim_month AS old_claim_month, s.claim_type AS old_claim_type,
+         v.claim_month AS in_month, v.claim_type AS in_type
+  FROM valid AS v FULL OUTER JOIN stored AS s ON v.claim_id = s.claim_id
+)"""
+
+UPSERT_CHANGE_CLASSIFICATION = "WITH " + (_CANDIDATES + _CLASSIFIED).format(bronze="claim_events") + """
+SELECT claim_id, action, old_claim_month, old_claim_type,
+       CASE WHEN action IN ('insert', 'update') THEN in_month ELSE old_claim_month END AS new_claim_month,
+       CASE WHEN action IN ('insert', 'update') THEN in_type ELSE old_claim_type END AS new_claim_type
+FROM classified
+"""
+
+MERGE_AFFECTED_PARTITIONS = "WITH " + (_CANDIDATES + _CLASSIFIED).format(bronze="claim_events") + """,
+affected AS (
+  SELECT old_claim_month AS claim_month, old_claim_type AS claim_type FROM classified WHERE action = 'update'
+  UNION SELECT in_month, in_type FROM classified WHERE action IN ('update', 'insert')
+),
+after_rows AS (
+  SELECT claim_month, claim_type FROM stored
+  WHERE claim_id NOT IN (SELECT claim_id FROM classified WHERE action = 'update')
+  UNION ALL SELECT in_month, in_type FROM classified WHERE action IN ('update', 'insert')
+),
+b AS (SELECT claim_month, claim_type, count(*) AS n FROM stored GROUP BY ALL),
+a AS (SELECT claim_month, claim_type, count(*) AS n FROM after_rows GROUP BY ALL)
+SELECT f.claim_month, f.claim_type, coalesce(b.n, 0) AS rows_before, coalesce(a.n, 0) AS rows_after,
+       coalesce(a.n, 0) = 0 AND coalesce(b.n, 0) > 0 AS becomes_empty
+FROM affected AS f
+LEFT JOIN b ON f.claim_month = b.claim_month AND f.claim_type = b.claim_type
+LEFT JOIN a ON f.claim_month = a.claim_month AND f.claim_type = a.claim_type
+"""
+
+REFINE_RUN_METRICS = "WITH " + (_CANDIDATES + _CLASSIFIED).format(bronze="claim_events") + """
+SELECT (SELECT count(*) FROM claim_events) AS bronze_rows,
+       (SELECT count(*) FROM candidates) AS latest_versions,
+       (SELECT count(*) FROM valid) AS valid_rows,
+       (SELECT count(*) FROM candidates WHERE len(_failure_reasons) > 0) AS quarantined_rows,
+       (SELECT count(*) FROM claim_current) AS silver_rows_before,
+       (SELECT count(*) FROM classified WHERE action = 'insert') AS inserted_rows,
+       (SELECT count(*) FROM classified WHERE action = 'update') AS updated_rows,
+       (SELECT count(*) FROM classified WHERE action = 'stale') AS stale_rows,
+       (SELECT count(*) FROM claim_current) + (SELECT count(*) FROM classified WHERE action = 'insert')
+         AS silver_rows_after
+"""
+
+QUARANTINE_REASON_COUNTS = _with("""
+SELECT reason, claim_month, count(DISTINCT claim_id) AS claims
+FROM (SELECT claim_id, claim_month, unnest(_failure_reasons) AS reason
+      FROM candidates WHERE len(_failure_reasons) > 0) AS q
+GROUP BY reason, claim_month
+""")
+
+
+def _share(examined: str, failing: str) -> str:
+    return (f"CASE WHEN {examined} = 0 THEN NULL ELSE ({examined} - {failing}) / {examined} END")
+
+
+def _single(column: str, examined: str, failing: str, mostly: str, table: str = "claim_events") -> str:
+    return f"""
+SELECT '{column}' AS column_name, examined, failing, {_share('examined', 'failing')} AS pass_share,
+       examined = 0 OR {_share('examined', 'failing')} >= {mostly} AS success
+FROM (SELECT {examined} AS examined, {failing} AS failing FROM {table}) AS m
+"""
+
+
+EXPECT_NOT_NULL = _single("payer_id", "count(*)", "count(*) FILTER (WHERE payer_id IS NULL)", "1.0")
+EXPECT_BETWEEN = _single(
+    "claim_amount", "count(*) FILTER (WHERE claim_amount IS NOT NULL AND NOT isnan(claim_amount))",
+    "count(*) FILTER (WHERE NOT isnan(claim_amount) AND (claim_amount < 0 OR claim_amount > 10000000))",
+    "0.999")
+EXPECT_IN_SET = _single(
+    "status", "count(status)",
+    "count(*) FILTER (WHERE status NOT IN ('submitted', 'adjusted', 'denied', 'paid', 'voided'))", "0.99")
+EXPECT_UNIQUE = """
+SELECT 'claim_id' AS column_name, examined, failing,
+       CASE WHEN examined = 0 THEN NULL ELSE (examined - failing) / examined END AS pass_share,
+       examined = 0 OR (examined - failing) / examined >= 1.0 AS success
+FROM (SELECT coalesce(sum(n), 0) AS examined, coalesce(sum(n) FILTER (WHERE n > 1), 0) AS failing
+      FROM (SELECT claim_id, count(*) AS n FROM claim_events WHERE claim_id IS NOT NULL GROUP BY claim_id))
+"""
+
+
+def _suite_results(suite: str, table: str) -> str:
+    """Verdicts of a suite's rules over ``table``; rule parameters are read
+    from quality_rules, measures are spelled out per checked column."""
+    measures = f"""
+m AS (
+  SELECT 'expect_column_values_to_not_be_null' AS t, 'claim_id' AS c, count(*) AS e,
+         count(*) FILTER (WHERE claim_id IS NULL) AS f FROM {table}
+  UNION ALL SELECT 'expect_column_values_to_not_be_null', 'member_id', count(*),
+         count(*) FILTER (WHERE member_id IS NULL) FROM {table}
+  UNION ALL SELECT 'expect_column_values_to_not_be_null', 'claim_amount', count(*),
+         count(*) FILTER (WHERE claim_amount IS NULL OR isnan(claim_amount)) FROM {table}
+  UNION ALL SELECT 'expect_column_values_to_not_be_null', 'payer_id', count(*),
+         count(*) FILTER (WHERE payer_id IS NULL) FROM {table}
+  UNION ALL SELECT 'expect_column_values_to_not_be_null', 'diagnosis_codes', count(*),
+         count(*) FILTER (WHERE diagnosis_codes IS NULL) FROM {table}
+  UNION ALL SELECT 'expect_column_values_to_be_between', 'claim_amount',
+         count(*) FILTER (WHERE claim_amount IS NOT NULL AND NOT isnan(claim_amount)),
+         count(*) FILTER (WHERE NOT isnan(claim_amount) AND (claim_amount < r.min_value OR claim_amount > r.max_value))
+         FROM {table}, (SELECT * FROM quality_rules WHERE suite = '{suite}'
+                        AND expectation_type = 'expect_column_values_to_be_between') AS r
+         GROUP BY r.rule_no
+  UNION ALL SELECT 'expect_column_values_to_be_in_set', 'claim_type', count(claim_type),
+         count(*) FILTER (WHERE NOT list_contains(r.value_set, claim_type))
+         FROM {table}, (SELECT * FROM quality_rules WHERE suite = '{suite}' AND column_name = 'claim_type'
+                        AND expectation_type = 'expect_column_values_to_be_in_set') AS r
+         GROUP BY r.rule_no
+  UNION ALL SELECT 'expect_column_values_to_be_in_set', 'status', count(status),
+         count(*) FILTER (WHERE NOT list_contains(r.value_set, status))
+         FROM {table}, (SELECT * FROM quality_rules WHERE suite = '{suite}' AND column_name = 'status'
+                        AND expectation_type = 'expect_column_values_to_be_in_set') AS r
+         GROUP BY r.rule_no
+  UNION ALL SELECT 'expect_column_values_to_be_unique', 'claim_id', coalesce(sum(n), 0),
+         coalesce(sum(n) FILTER (WHERE n > 1), 0)
+         FROM (SELECT claim_id, count(*) AS n FROM {table} WHERE claim_id IS NOT NULL GROUP BY claim_id)
+)"""
+    return f"""WITH {measures},
+rules AS (SELECT * FROM quality_rules WHERE suite = '{suite}'),
+v AS (
+  SELECT r.rule_no, r.expectation_type, r.column_name,
+         CASE WHEN r.expectation_type = 'expect_column_to_exist' THEN 0 ELSE m.e END AS examined,
+         CASE WHEN r.expectation_type = 'expect_column_to_exist' THEN 0 ELSE m.f END AS failing,
+         r.mostly
+  FROM rules AS r LEFT JOIN m ON m.t = r.expectation_type AND m.c = r.column_name
+)
+SELECT rule_no, expectation_type, column_name, examined, failing,
+       CASE WHEN examined = 0 THEN NULL ELSE (examined - failing) / examined END AS pass_share,
+       CASE WHEN examined IS NULL THEN false WHEN examined = 0 THEN true
+            ELSE (examined - failing) / examined >= coalesce(mostly, 1.0) END AS success
+FROM v
+"""
+
+
+BRONZE_RULE_RESULTS = _suite_results("bronze", "claim_events")
+SILVER_RULE_RESULTS = _suite_results("silver", "claim_current")
+
+UNEXPECTED_VALUES_REPORT = """
+SELECT r.rule_no, r.column_name, v.value, count(*) AS row_count
+FROM quality_rules AS r,
+     (SELECT 'claim_type' AS c, claim_type AS value FROM claim_events
+      UNION ALL SELECT 'status', status FROM claim_events) AS v
+WHERE r.suite = 'bronze' AND r.expectation_type = 'expect_column_values_to_be_in_set'
+  AND v.c = r.column_name AND v.value IS NOT NULL AND NOT list_contains(r.value_set, v.value)
+GROUP BY r.rule_no, r.column_name, v.value
+"""
+
+CLAIM_VERSION_HISTORY = """
+WITH versions AS (SELECT DISTINCT * FROM claim_events),
+""" + _LATEST.format(bronze="versions").lstrip() + """
+SELECT v.claim_id, count(*) AS versions,
+       count(*) FILTER (WHERE v.received_at IS NULL) AS null_received_versions,
+       min(v.received_at) AT TIME ZONE 'UTC' AS first_received_at,
+       max(v.received_at) AT TIME ZONE 'UTC' AS last_received_at,
+       count(DISTINCT v.status) AS distinct_statuses,
+       any_value(l.status) AS latest_status, any_value(l.claim_amount) AS latest_amount
+FROM versions AS v JOIN latest AS l ON v.claim_id = l.claim_id
+GROUP BY v.claim_id
+"""
+
+CROSS_MONTH_AMENDMENTS = "WITH " + _LATEST.format(bronze="claim_events") + """,
+months AS (
+  SELECT claim_id,
+         list_sort(list(DISTINCT CAST(date_trunc('month', service_date AT TIME ZONE 'UTC') AS TIMESTAMP))
+                   FILTER (WHERE service_date IS NOT NULL)) AS claim_months
+  FROM claim_events GROUP BY claim_id
+)
+SELECT m.claim_id, len(m.claim_months) AS month_count, m.claim_months,
+       CAST(date_trunc('month', l.service_date AT TIME ZONE 'UTC') AS TIMESTAMP) AS latest_claim_month
+FROM months AS m JOIN latest AS l ON m.claim_id = l.claim_id
+WHERE len(m.claim_months) >= 2
+"""
+
+EXACT_DUPLICATE_EVENTS = """
+SELECT claim_id, received_at AT TIME ZONE 'UTC' AS received_at, _ingested_at AT TIME ZONE 'UTC' AS _ingested_at,
+       copies
+FROM (SELECT *, count(*) AS copies FROM claim_events GROUP BY ALL) AS g
+WHERE copies >= 2
+"""
+
+MONTHS_TO_REPUBLISH = """
+SELECT CAST(date_trunc('month', service_date AT TIME ZONE 'UTC') AS TIMESTAMP) AS claim_month,
+       count(*) AS events, count(DISTINCT claim_id) AS claims
+FROM claim_events
+WHERE _ingested_at > TIMESTAMPTZ '2024-12-01 00:00:00+00'
+GROUP BY 1
+"""
+
+EVENTS_LATEST_PER_USER = """
+SELECT * FROM events
+QUALIFY row_number() OVER (
+  PARTITION BY user_id
+  ORDER BY ts DESC NULLS LAST, value DESC NULLS LAST, event_id ASC NULLS LAST,
+           event_type ASC NULLS LAST, props ASC NULLS LAST) = 1
+"""
+
+QUERIES = {
+    "normalize_claim_type": NORMALIZE_CLAIM_TYPE,
+    "derive_service_calendar": DERIVE_SERVICE_CALENDAR,
+    "claim_failure_reasons": CLAIM_FAILURE_REASONS,
+    "latest_claim_version": LATEST_CLAIM_VERSION,
+    "payer_daily_denial_rate": PAYER_DAILY_DENIAL_RATE,
+    "upsert_change_classification": UPSERT_CHANGE_CLASSIFICATION,
+    "merge_affected_partitions": MERGE_AFFECTED_PARTITIONS,
+    "refine_run_metrics": REFINE_RUN_METRICS,
+    "quarantine_reason_counts": QUARANTINE_REASON_COUNTS,
+    "expect_not_null": EXPECT_NOT_NULL,
+    "expect_between": EXPECT_BETWEEN,
+    "expect_in_set": EXPECT_IN_SET,
+    "expect_unique": EXPECT_UNIQUE,
+    "bronze_rule_results": BRONZE_RULE_RESULTS,
+    "silver_rule_results": SILVER_RULE_RESULTS,
+    "unexpected_values_report": UNEXPECTED_VALUES_REPORT,
+    "claim_version_history": CLAIM_VERSION_HISTORY,
+    "cross_month_amendments": CROSS_MONTH_AMENDMENTS,
+    "exact_duplicate_events": EXACT_DUPLICATE_EVENTS,
+    "months_to_republish": MONTHS_TO_REPUBLISH,
+    "events_latest_per_user": EVENTS_LATEST_PER_USER,
+}
+
+
+def all_queries() -> dict[str, str]:
+    return dict(QUERIES)

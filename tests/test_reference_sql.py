@@ -1,0 +1,44 @@
+"""Each query with reference SQL returns the same rows in Spark and DuckDB."""
+
+import pytest
+
+from strata.plans import audit, events, publish, quality, reference_sql, refine
+from tests.compare import assert_same, duck, duck_rows, spark_rows
+from tests.conftest import scale_dir
+
+QUERIES = {
+    "normalize_claim_type": refine.normalize_claim_type,
+    "derive_service_calendar": refine.derive_service_calendar,
+    "claim_failure_reasons": refine.claim_failure_reasons,
+    "latest_claim_version": refine.latest_claim_version,
+    "payer_daily_denial_rate": publish.payer_daily_denial_rate,
+    "upsert_change_classification": refine.upsert_change_classification,
+    "merge_affected_partitions": refine.merge_affected_partitions,
+    "refine_run_metrics": refine.refine_run_metrics,
+    "quarantine_reason_counts": refine.quarantine_reason_counts,
+    "expect_not_null": quality.expect_not_null,
+    "expect_between": quality.expect_between,
+    "expect_in_set": quality.expect_in_set,
+    "expect_unique": quality.expect_unique,
+    "bronze_rule_results": quality.bronze_rule_results,
+    "silver_rule_results": quality.silver_rule_results,
+    "unexpected_values_report": quality.unexpected_values_report,
+    "claim_version_history": audit.claim_version_history,
+    "cross_month_amendments": audit.cross_month_amendments,
+    "exact_duplicate_events": audit.exact_duplicate_events,
+    "months_to_republish": audit.months_to_republish,
+    "events_latest_per_user": events.events_latest_per_user,
+}
+
+
+def test_every_reference_has_a_query():
+    assert set(QUERIES) == set(reference_sql.all_queries())
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_matches_reference(spark, name, scale):
+    base = scale_dir(scale)
+    got = spark_rows(QUERIES[name](spark, base))
+    want = duck_rows(duck(base), reference_sql.all_queries()[name])
+    assert_same(got, want)
