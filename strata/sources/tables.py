@@ -63,10 +63,19 @@ def append_rows(df: DataFrame, path: str) -> None:
 
 
 def _sql_literal(value: str | None, dtype: T.DataType) -> str:
+    """A typed SQL literal for a partition value given as Spark's text."""
     if value is None:
         return "NULL"
     escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-    return f"CAST('{escaped}' AS {dtype.simpleString()})"
+    if isinstance(dtype, T.TimestampType):
+        return f"TIMESTAMP'{escaped}'"
+    if isinstance(dtype, T.TimestampNTZType):
+        return f"TIMESTAMP_NTZ'{escaped}'"
+    if isinstance(dtype, T.DateType):
+        return f"DATE'{escaped}'"
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return str(int(value))
+    return f"'{escaped}'"
 
 
 def partition_values(partitions: DataFrame, partition_cols: Sequence[str]) -> list[dict]:

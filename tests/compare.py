@@ -28,7 +28,7 @@ def norm(v):
         f = float(v)
         if math.isnan(f):
             return "NaN"
-        return float(f"{f:.9g}")
+        return f
     if isinstance(v, int):
         return v
     if isinstance(v, dt.datetime):
@@ -42,9 +42,27 @@ def norm(v):
     return v
 
 
+def _sort_key(v):
+    if isinstance(v, float):
+        return f"{v:.6g}"
+    if isinstance(v, tuple):
+        return tuple(_sort_key(x) for x in v)
+    return repr(v)
+
+
 def canon(rows) -> list[tuple]:
     out = [tuple(norm(x) for x in r) for r in rows]
-    return sorted(out, key=repr)
+    return sorted(out, key=lambda r: repr(tuple(_sort_key(x) for x in r)))
+
+
+def same_value(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def spark_rows(df) -> list[tuple]:
@@ -58,4 +76,4 @@ def duck_rows(con, sql: str) -> list[tuple]:
 def assert_same(got: list[tuple], want: list[tuple]) -> None:
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"row differs:\n got  {g}\n want {w}"
+        assert same_value(g, w), f"row differs:\n got  {g}\n want {w}"
