@@ -56,7 +56,7 @@ def full_refresh(spark: SparkSession, layout: ClaimsLayout, ingest_paths: Ingest
     bronze = stream.read_bronze(spark, layout.bronze + [ingest_paths.bronze])
     refine.run_refine(spark, bronze, layout.silver, layout.quarantine, f"{run_dir}/refine")
     silver = refine.read_silver(spark, layout.silver)
-    publish.publish_gold(spark, silver, layout.gold, run_dir=f"{run_dir}/publish")
+    publish.publish_gold(spark, silver, layout.gold)
     gates = []
     for layer, df in (("bronze", bronze), ("silver", silver)):
         verdicts = Q.rule_verdicts(df, Q.load_suite(rules, layer))
