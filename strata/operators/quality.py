@@ -11,10 +11,10 @@ row values.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -255,15 +255,3 @@ def unexpected_values(df: DataFrame, suite: Suite) -> DataFrame:
     return out
 
 
-def run_suite(spark: SparkSession, df: DataFrame, suite: Suite, layer: str, threshold: float,
-              raise_on_failure: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Verdicts and gate row for one layer; optionally raise on failure."""
-    verdicts = rule_verdicts(df, suite).cache()
-    gate = gate_summary(verdicts, layer, threshold)
-    if raise_on_failure:
-        enforce_gate(gate)
-    return verdicts, gate
-
-
-def as_rules(rows: Sequence[dict]) -> list[Rule]:
-    return [Rule(**r) for r in rows]

@@ -1,5 +1,5 @@
-"""Reference SQL (DuckDB dialect) stating what several claim queries
-return, over the stored tables registered as views under their names.
+"""The results of several claim views stated in DuckDB SQL, over the
+stored tables registered as views under their names.
 
 Tests run each text in DuckDB and compare it with the Spark query of the
 same name.  Timestamps are returned as UTC wall-clock values.

@@ -3,7 +3,9 @@ continuously updated Silver, and a refine restart drill."""
 
 from __future__ import annotations
 
+import datetime as _dt
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,13 +60,17 @@ def full_refresh(spark: SparkSession, layout: ClaimsLayout, ingest_paths: Ingest
     silver = refine.read_silver(spark, layout.silver)
     publish.publish_gold(spark, silver, layout.gold)
     gates = []
+    run_time = _dt.datetime.now(_dt.timezone.utc)
     for layer, df in (("bronze", bronze), ("silver", silver)):
-        verdicts = Q.rule_verdicts(df, Q.load_suite(rules, layer))
-        verdicts.withColumn("layer", F.lit(layer)).write.mode("append").parquet(f"{layout.quality}/rule_results")
-        gate = Q.gate_summary(spark.read.parquet(f"{layout.quality}/rule_results").where(
-            F.col("layer") == layer).drop("layer"), layer, threshold)
-        gate.write.mode("append").parquet(f"{layout.quality}/gates")
+        verdicts_path = f"{run_dir}/quality/{layer}"
+        Q.rule_verdicts(df, Q.load_suite(rules, layer)).write.parquet(verdicts_path)
+        verdicts = spark.read.parquet(verdicts_path)
+        gate = Q.gate_summary(verdicts, layer, threshold, run_time)
         row = gate.first().asDict()
+        stamp = F.lit(row["run_time"])
+        verdicts.withColumns({"layer": F.lit(layer), "run_time": stamp}).write.mode("append").parquet(
+            f"{layout.quality}/rule_results")
+        gate.write.mode("append").parquet(f"{layout.quality}/gates")
         log.info("quality gate %s: passed=%s failure_rate=%.4f", layer, row["passed"], row["failure_rate"])
         gates.append(row)
     outcome = RefreshOutcome(layout, gates)
@@ -96,12 +102,8 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, silver_pa
     """One micro-batch of messages: decode, keep accepted events, refine
     them and merge into Silver.  Replaying a batch changes nothing."""
     accepted = M.accepted_events(M.decode(batch))
-    refine.run_refine(spark, accepted, silver_path, quarantine_path, f"{run_root}/batch-{batch_id}-{_token()}")
-
-
-def _token() -> str:
-    import uuid
-    return uuid.uuid4().hex[:8]
+    refine.run_refine(spark, accepted, silver_path, quarantine_path,
+                      f"{run_root}/batch-{batch_id}-{uuid.uuid4().hex[:8]}")
 
 
 def start_silver_stream(spark: SparkSession, landing_dir: str, silver_path: str, quarantine_path: str,

@@ -1,8 +1,8 @@
-"""Each query with reference SQL returns the same rows in Spark and DuckDB."""
+"""Each view stated in DuckDB SQL returns the same rows in Spark and DuckDB."""
 
 import pytest
 
-from strata.plans import audit, events, publish, quality, reference_sql, refine
+from strata.plans import audit, events, publish, quality, duckdb_sql, refine
 from tests.compare import assert_same, duck, duck_rows, spark_rows
 from tests.conftest import scale_dir
 
@@ -31,14 +31,14 @@ QUERIES = {
 }
 
 
-def test_every_reference_has_a_query():
-    assert set(QUERIES) == set(reference_sql.all_queries())
+def test_every_statement_has_a_view():
+    assert set(QUERIES) == set(duckdb_sql.all_queries())
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference(spark, name, scale):
+def test_view_matches_duckdb(spark, name, scale):
     base = scale_dir(scale)
     got = spark_rows(QUERIES[name](spark, base))
-    want = duck_rows(duck(base), reference_sql.all_queries()[name])
+    want = duck_rows(duck(base), duckdb_sql.all_queries()[name])
     assert_same(got, want)
