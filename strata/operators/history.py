@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import month_start, version_order
+from strata.operators.percentiles import attach, exact_percentiles
 
 
 def _latest_of(fields: list[str]):
@@ -72,3 +73,36 @@ def reason_counts(quarantine: DataFrame) -> DataFrame:
     """Quarantined claims per failure label and claim month."""
     exploded = quarantine.select("claim_id", "claim_month", F.explode("_failure_reasons").alias("reason"))
     return exploded.groupBy("reason", "claim_month").agg(F.count_distinct("claim_id").alias("claims"))
+
+
+def arrival_lag(events: DataFrame) -> DataFrame:
+    """Seconds from receipt to broker per payer and UTC receipt day: count,
+    exact median and 95th percentile, and maximum.  Sizes watermarks and
+    late-arrival allowances."""
+    lagged = events.where(F.col("received_at").isNotNull() & F.col("enqueued_at").isNotNull()).select(
+        "payer_id", F.to_date("received_at").alias("received_day"),
+        (F.unix_micros("enqueued_at") - F.unix_micros("received_at")).cast("double").alias("_lag_us"),
+    ).withColumn("lag_seconds", F.col("_lag_us") / F.lit(1e6))
+    keys = ["payer_id", "received_day"]
+    base = lagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("events"), F.max("lag_seconds").alias("max_lag_seconds"))
+    pct = exact_percentiles(lagged, keys, "lag_seconds", {"median_lag_seconds": 0.5, "p95_lag_seconds": 0.95})
+    return attach(base, pct, keys).select(*keys, "events", "median_lag_seconds", "p95_lag_seconds",
+                                          "max_lag_seconds")
+
+
+def provider_share(silver: DataFrame) -> DataFrame:
+    """Each provider's claims and spend per payer and month, with its share
+    of the payer-month totals.  Totals come from a second aggregation joined
+    on (month, payer), so no group is ranked or collected in one task."""
+    keys = ["claim_month", "payer_id"]
+    known = silver.where(F.col("provider_npi").isNotNull())
+    per = known.groupBy(*keys, "provider_npi").agg(
+        F.count("claim_id").alias("claims"), F.sum("claim_amount").alias("spend"))
+    totals = silver.groupBy(*keys).agg(
+        F.count("claim_id").alias("_all_claims"), F.sum("claim_amount").alias("_all_spend"))
+    joined = attach(per, totals, keys)
+    return joined.select(
+        *keys, "provider_npi", "claims", "spend",
+        F.try_divide(F.col("claims"), F.col("_all_claims")).cast("double").alias("claim_share"),
+        F.try_divide(F.col("spend"), F.col("_all_spend")).cast("double").alias("spend_share"),
+    )

@@ -32,3 +32,13 @@ def exact_duplicate_events(spark: SparkSession, base_dir: str) -> DataFrame:
 def months_to_republish(spark: SparkSession, base_dir: str) -> DataFrame:
     """Claim months touched by events loaded after the last publish."""
     return history.months_touched_since(layers.load(spark, base_dir, "claim_events"), LAST_PUBLISH)
+
+
+def claim_arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Receipt-to-broker lag per payer and receipt day."""
+    return history.arrival_lag(layers.load(spark, base_dir, "claim_events"))
+
+
+def provider_share_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Provider share of claims and spend per payer and month of stored Silver."""
+    return history.provider_share(layers.load(spark, base_dir, "claim_current"))

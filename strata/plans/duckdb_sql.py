@@ -296,6 +296,28 @@ QUALIFY row_number() OVER (
            event_type ASC NULLS LAST, props ASC NULLS LAST) = 1
 """
 
+CLAIM_ARRIVAL_LAG = """
+SELECT payer_id, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS received_day, count(*) AS events,
+       quantile_disc(lag, 0.5) AS median_lag_seconds, quantile_disc(lag, 0.95) AS p95_lag_seconds,
+       max(lag) AS max_lag_seconds
+FROM (SELECT payer_id, received_at,
+             (epoch_us(enqueued_at) - epoch_us(received_at)) / 1e6 AS lag
+      FROM claim_events WHERE received_at IS NOT NULL AND enqueued_at IS NOT NULL) AS l
+GROUP BY payer_id, received_day
+"""
+
+PROVIDER_SHARE_BY_MONTH = """
+WITH s AS (SELECT CAST(claim_month AT TIME ZONE 'UTC' AS TIMESTAMP) AS claim_month, payer_id, provider_npi,
+                  claim_id, claim_amount FROM claim_current),
+t AS (SELECT claim_month, payer_id, count(claim_id) AS n, sum(claim_amount) AS a FROM s GROUP BY ALL),
+p AS (SELECT claim_month, payer_id, provider_npi, count(claim_id) AS claims, sum(claim_amount) AS spend
+      FROM s WHERE provider_npi IS NOT NULL GROUP BY ALL)
+SELECT p.claim_month, p.payer_id, p.provider_npi, p.claims, p.spend,
+       CASE WHEN t.n = 0 THEN NULL ELSE p.claims / t.n END AS claim_share,
+       CASE WHEN t.a = 0 THEN NULL ELSE p.spend / t.a END AS spend_share
+FROM p JOIN t ON p.claim_month = t.claim_month AND p.payer_id IS NOT DISTINCT FROM t.payer_id
+"""
+
 QUERIES = {
     "normalize_claim_type": NORMALIZE_CLAIM_TYPE,
     "derive_service_calendar": DERIVE_SERVICE_CALENDAR,
@@ -318,6 +340,8 @@ QUERIES = {
     "exact_duplicate_events": EXACT_DUPLICATE_EVENTS,
     "months_to_republish": MONTHS_TO_REPUBLISH,
     "events_latest_per_user": EVENTS_LATEST_PER_USER,
+    "claim_arrival_lag": CLAIM_ARRIVAL_LAG,
+    "provider_share_by_month": PROVIDER_SHARE_BY_MONTH,
 }
 
 

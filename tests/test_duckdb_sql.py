@@ -28,6 +28,8 @@ QUERIES = {
     "exact_duplicate_events": audit.exact_duplicate_events,
     "months_to_republish": audit.months_to_republish,
     "events_latest_per_user": events.events_latest_per_user,
+    "claim_arrival_lag": audit.claim_arrival_lag,
+    "provider_share_by_month": audit.provider_share_by_month,
 }
 
 
