@@ -47,11 +47,24 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], m
        .partitionBy(*partition_cols).parquet(path))
 
 
+def spread_small(df: DataFrame, partition_cols: Sequence[str], rows: int, partitions: int,
+                 max_rows: int = 10_000_000) -> DataFrame:
+    """Layout for writing a result of known, bounded size: at most
+    ``max_rows`` rows are hashed by partition columns over up to
+    ``2 x default parallelism`` tasks, so many small partitions are written
+    in parallel; larger results keep the size-based ``rebalance``."""
+    if rows > max_rows or partitions <= 1:
+        return df.hint("rebalance", *partition_cols)
+    tasks = max(1, min(partitions, 2 * df.sparkSession.sparkContext.defaultParallelism))
+    return df.repartition(tasks, *partition_cols)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
-                         max_records_per_file: int = 5_000_000) -> None:
+                         max_records_per_file: int = 5_000_000, layout_done: bool = False) -> None:
     """Replace exactly the partitions present in ``df``; all other partitions
     of the table stay as they are.  ``df`` must not read from ``path``."""
-    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
+    laid_out = df if layout_done else df.hint("rebalance", *partition_cols)
+    (laid_out.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .option("maxRecordsPerFile", max_records_per_file)
        .partitionBy(*partition_cols).parquet(path))
