@@ -1,0 +1 @@
+"""Claim-event pipelines on Spark: ingest, refine, publish and quality checks."""

@@ -12,6 +12,7 @@ from strata.functions.columns import (
     service_day,
     smallest_first,
     version_order,
+    version_sort,
 )
 
 __all__ = [
@@ -26,4 +27,5 @@ __all__ = [
     "service_day",
     "smallest_first",
     "version_order",
+    "version_sort",
 ]

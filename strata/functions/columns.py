@@ -103,6 +103,19 @@ def version_order(
     return keys
 
 
+def version_sort(
+    version: str = S.VERSION_COLUMN,
+    amount: str = "claim_amount",
+    tie_breakers: Iterable[str] = tuple(S.VERSION_TIE_BREAKERS),
+) -> list[Column]:
+    """The same preference order as :func:`version_order`, as sort
+    expressions: newest version time (NULL last), greater amount (Spark
+    orders NaN above every number; NULL last), then tie-breaks ascending
+    with NULLs last."""
+    return ([F.col(version).desc_nulls_last(), F.col(amount).desc_nulls_last()]
+            + [F.col(c).asc_nulls_last() for c in tie_breakers])
+
+
 def nan_as_null(c: str | Column, is_floating: bool) -> Column:
     """Treat NaN as missing in floating point columns, as quality checks do."""
     col = as_col(c)

@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators of the claim pipelines."""

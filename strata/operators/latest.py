@@ -1,28 +1,24 @@
 """Latest version per key.
 
-The winner of each key is found with one aggregation, ``min`` over a struct
-whose leading fields are the sort keys.  Unlike a window with
-``row_number``, the aggregation combines rows map-side before the shuffle,
-so a key that holds a large share of all rows never lands whole in one task.
+The winner of each key is the first row of ``row_number()`` over a window
+partitioned by the key, filtered to rank 1.  Spark plans this filter as a
+``WindowGroupLimit`` on both sides of the shuffle: every map task keeps only
+its best row per key before rows are exchanged, so a key holding a large
+share of all rows reaches the final task as at most one row per map task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per distinct key (NULL keys form one group): the row that
-    sorts first by ``order``.  Rows tied on every key are assumed identical
-    in the columns that matter; one of them is kept.  Column order is kept."""
-    keys = list(keys)
-    payload = [c for c in df.columns if c not in keys]
-    sort_fields = [k.alias(f"_k{i}") for i, k in enumerate(order)]
-    best = F.min(F.struct(*sort_fields, F.struct(*[F.col(c) for c in payload]).alias("_row")))
-    picked = df.groupBy(*keys).agg(best.alias("_best"))
-    return picked.select(*[F.col(k) for k in keys], *[F.col("_best._row")[c].alias(c) for c in payload]).select(
-        *df.columns
-    )
+    sorts first by ``order`` (sort expressions with direction and NULL
+    placement).  Rows tied on every sort expression are assumed identical in
+    the columns that matter; one of them is kept.  Column order is kept."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")

@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 from strata import schema as S
 from strata.operators import messages as M
 from strata.operators import quality as Q
-from strata.operators import validate
 from strata.plans import publish, refine
 from strata.plans.ingest import IngestPaths, IngestSettings, run_ingest
 from strata.session import new_run_dir
 from strata.sources import landing, layers
-from strata.sources import tables as T
 from strata.streaming import ingest as stream
 
 log = logging.getLogger(__name__)

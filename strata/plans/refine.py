@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata import schema as S
-from strata.functions import row_fingerprint, version_order
+from strata.functions import row_fingerprint, version_sort
 from strata.operators import cleanse, history, upsert, validate
 from strata.operators.latest import latest_per_key
 from strata.session import new_run_dir
@@ -45,7 +45,7 @@ PARTS = list(S.SILVER_PARTITIONS)
 
 def latest_versions(bronze: DataFrame) -> DataFrame:
     """The newest version of each claim (claim ids compared as exact text)."""
-    return latest_per_key(bronze.select(*S.BRONZE_COLUMNS), [S.CLAIM_KEY], version_order())
+    return latest_per_key(bronze.select(*S.BRONZE_COLUMNS), [S.CLAIM_KEY], version_sort())
 
 
 def refine_candidates(bronze: DataFrame, clock: _dt.datetime | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from strata.functions import version_order
+from strata.functions import version_sort
 from strata.operators import cleanse, validate
 from strata.operators.latest import latest_per_key
 from strata.plans import refine
@@ -128,7 +128,7 @@ def test_empty_strings_are_not_missing(spark):
 
 
 def latest(spark, rows):
-    return latest_per_key(bronze(spark, rows), ["claim_id"], version_order()).collect()
+    return latest_per_key(bronze(spark, rows), ["claim_id"], version_sort()).collect()
 
 
 def test_latest_version_wins(spark):
@@ -166,8 +166,8 @@ def test_latest_independent_of_partitioning(spark):
     rows = [event(claim_id=f"C{i % 7}", claim_amount=float(i % 5), received_at=DAY + dt.timedelta(hours=i % 3),
                   status=["paid", "denied", None][i % 3]) for i in range(300)]
     df = bronze(spark, rows)
-    a = latest_per_key(df.repartition(1), ["claim_id"], version_order()).orderBy("claim_id").collect()
-    b = latest_per_key(df.repartition(13), ["claim_id"], version_order()).orderBy("claim_id").collect()
+    a = latest_per_key(df.repartition(1), ["claim_id"], version_sort()).orderBy("claim_id").collect()
+    b = latest_per_key(df.repartition(13), ["claim_id"], version_sort()).orderBy("claim_id").collect()
     assert a == b
 
 
@@ -188,8 +188,9 @@ def test_silver_columns_in_order(spark):
         "_silver_loaded_at"]
 
 
-def test_latest_plan_aggregates_before_the_shuffle(spark):
-    df = latest_per_key(bronze(spark, [event()]), ["claim_id"], version_order())
+def test_latest_plan_limits_each_key_before_the_shuffle(spark):
+    df = latest_per_key(bronze(spark, [event()]), ["claim_id"], version_sort())
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "Window" not in plan
+    before_exchange = plan.split("Exchange")[-1]
+    assert "WindowGroupLimit" in before_exchange
     assert "Python" not in plan
