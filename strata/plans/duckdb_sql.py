@@ -318,6 +318,47 @@ SELECT p.claim_month, p.payer_id, p.provider_npi, p.claims, p.spend,
 FROM p JOIN t ON p.claim_month = t.claim_month AND p.payer_id IS NOT DISTINCT FROM t.payer_id
 """
 
+EVENTS_PARSE_PROPS = """
+SELECT event_id, user_id, k,
+       CASE WHEN event_id IS NOT NULL AND user_id IS NOT NULL AND k IS NOT NULL
+            THEN 'accepted' ELSE 'dead_letter' END AS route
+FROM (
+  SELECT event_id, user_id,
+         CASE WHEN json_valid(props) AND json_type(props) = 'OBJECT'
+                   AND json_type(props, '$.k') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(props, '$.k') AS BIGINT) END AS k
+  FROM events
+) AS p
+"""
+
+# A message is accepted when its body is a JSON object whose claim_id and
+# member_id keys (exact case) hold non-null values.
+_ROUTED = """
+routed AS (
+  SELECT *, CASE WHEN NOT json_valid(decode(body)) THEN false
+                 WHEN json_type(decode(body)) <> 'OBJECT' THEN false
+                 ELSE coalesce(json_type(decode(body), '$.claim_id') <> 'NULL', false)
+                      AND coalesce(json_type(decode(body), '$.member_id') <> 'NULL', false) END AS accepted
+  FROM claim_messages
+)"""
+
+INGEST_RUN_METRICS = "WITH " + _ROUTED + """
+SELECT count(*) AS messages, count(*) FILTER (WHERE accepted) AS accepted,
+       count(*) FILTER (WHERE NOT accepted) AS dead_letters,
+       count(DISTINCT CASE WHEN accepted THEN json_extract_string(
+         CASE WHEN accepted THEN decode(body) END, '$.claim_id') END)
+         AS accepted_claims,
+       count(DISTINCT body) AS distinct_bodies
+FROM routed
+"""
+
+DEAD_LETTER_SHARE_BY_HOUR = "WITH " + _ROUTED + """
+SELECT date_trunc('hour', enqueued_time AT TIME ZONE 'UTC') AS enqueued_hour, count(*) AS messages,
+       count(*) FILTER (WHERE NOT accepted) AS dead_letters,
+       (count(*) FILTER (WHERE NOT accepted)) / count(*) AS dead_letter_share
+FROM routed GROUP BY 1
+"""
+
 QUERIES = {
     "normalize_claim_type": NORMALIZE_CLAIM_TYPE,
     "derive_service_calendar": DERIVE_SERVICE_CALENDAR,
@@ -340,6 +381,9 @@ QUERIES = {
     "exact_duplicate_events": EXACT_DUPLICATE_EVENTS,
     "months_to_republish": MONTHS_TO_REPUBLISH,
     "events_latest_per_user": EVENTS_LATEST_PER_USER,
+    "events_parse_props": EVENTS_PARSE_PROPS,
+    "ingest_run_metrics": INGEST_RUN_METRICS,
+    "dead_letter_share_by_hour": DEAD_LETTER_SHARE_BY_HOUR,
     "claim_arrival_lag": CLAIM_ARRIVAL_LAG,
     "provider_share_by_month": PROVIDER_SHARE_BY_MONTH,
 }

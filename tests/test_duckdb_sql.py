@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.plans import audit, events, publish, quality, duckdb_sql, refine
+from strata.plans import audit, duckdb_sql, events, ingest, publish, quality, refine
 from tests.compare import assert_same, duck, duck_rows, spark_rows
 from tests.conftest import scale_dir
 
@@ -28,6 +28,9 @@ QUERIES = {
     "exact_duplicate_events": audit.exact_duplicate_events,
     "months_to_republish": audit.months_to_republish,
     "events_latest_per_user": events.events_latest_per_user,
+    "events_parse_props": events.events_parse_props,
+    "ingest_run_metrics": ingest.ingest_run_metrics,
+    "dead_letter_share_by_hour": ingest.dead_letter_share_by_hour,
     "claim_arrival_lag": audit.claim_arrival_lag,
     "provider_share_by_month": audit.provider_share_by_month,
 }
