@@ -359,6 +359,60 @@ SELECT date_trunc('hour', enqueued_time AT TIME ZONE 'UTC') AS enqueued_hour, co
 FROM routed GROUP BY 1
 """
 
+def _codes(c: str) -> str:
+    parts = f"string_split(trim({c}, ' '), '|')"
+    return f"list_filter({parts}, lambda x, i: list_position({parts}, x) = i)"
+
+
+SPLIT_CLAIM_CODES = f"""
+SELECT claim_id, received_at AT TIME ZONE 'UTC' AS received_at,
+       diagnosis_codes AS _raw_diagnosis_codes, procedure_codes AS _raw_procedure_codes,
+       {_codes('diagnosis_codes')} AS diagnosis_codes, {_codes('procedure_codes')} AS procedure_codes
+FROM claim_events
+"""
+
+# Text fields of an event body as Spark's JSON reader returns them: strings
+# as they are, other JSON values as their JSON text, JSON null as NULL.
+_EVENT_FIELD = """CASE WHEN NOT ok THEN NULL
+     WHEN json_type(b, '$.{f}') IS NULL OR json_type(b, '$.{f}') = 'NULL' THEN NULL
+     WHEN json_type(b, '$.{f}') = 'VARCHAR' THEN json_extract_string(b, '$.{f}')
+     ELSE CAST(json_extract(b, '$.{f}') AS VARCHAR) END"""
+
+_EVENT_TIME = """CASE WHEN NOT ok THEN NULL
+     WHEN json_type(b, '$.{f}') IN ('BIGINT', 'UBIGINT') THEN to_timestamp(CAST(json_extract(b, '$.{f}') AS BIGINT))
+     WHEN json_type(b, '$.{f}') = 'VARCHAR' THEN TRY_CAST(json_extract_string(b, '$.{f}') AS TIMESTAMPTZ)
+     END AT TIME ZONE 'UTC'"""
+
+_EVENT_AMOUNT = """CASE WHEN NOT ok THEN NULL
+     WHEN json_type(b, '$.{f}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(b, '$.{f}') AS DOUBLE)
+     END"""
+
+_DECODED = """
+decoded AS (
+  SELECT partition_id, sequence_number, enqueued_time, body, decode(body) AS b,
+         coalesce(json_valid(decode(body)), false)
+           AND CASE WHEN json_valid(decode(body)) THEN json_type(decode(body)) = 'OBJECT' ELSE false END AS ok
+  FROM claim_messages
+)"""
+
+PARSE_CLAIM_MESSAGES = "WITH " + _DECODED + """
+SELECT partition_id, sequence_number,
+""" + ",\n".join(
+    (_EVENT_AMOUNT if f == "claim_amount" else _EVENT_TIME if f in ("service_date", "received_at") else _EVENT_FIELD)
+    .format(f=f) + f" AS {f}"
+    for f in ("claim_id", "member_id", "payer_id", "provider_npi", "claim_type", "claim_amount", "service_date",
+              "received_at", "diagnosis_codes", "procedure_codes", "status")) + """,
+       b AS raw_body, enqueued_time AT TIME ZONE 'UTC' AS enqueued_at
+FROM decoded
+"""
+
+REDELIVERED_MESSAGES = "WITH " + _DECODED + """
+SELECT any_value(b) AS raw_body, any_value(""" + _EVENT_FIELD.format(f="claim_id") + """) AS claim_id,
+       count(*) AS deliveries, min(enqueued_time) AT TIME ZONE 'UTC' AS first_enqueued_time,
+       max(enqueued_time) AT TIME ZONE 'UTC' AS last_enqueued_time
+FROM decoded GROUP BY body HAVING count(*) > 1
+"""
+
 QUERIES = {
     "normalize_claim_type": NORMALIZE_CLAIM_TYPE,
     "derive_service_calendar": DERIVE_SERVICE_CALENDAR,
@@ -382,6 +436,9 @@ QUERIES = {
     "months_to_republish": MONTHS_TO_REPUBLISH,
     "events_latest_per_user": EVENTS_LATEST_PER_USER,
     "events_parse_props": EVENTS_PARSE_PROPS,
+    "split_claim_codes": SPLIT_CLAIM_CODES,
+    "parse_claim_messages": PARSE_CLAIM_MESSAGES,
+    "redelivered_messages": REDELIVERED_MESSAGES,
     "ingest_run_metrics": INGEST_RUN_METRICS,
     "dead_letter_share_by_hour": DEAD_LETTER_SHARE_BY_HOUR,
     "claim_arrival_lag": CLAIM_ARRIVAL_LAG,
