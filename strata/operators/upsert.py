@@ -100,8 +100,10 @@ class MergePlan:
     landing: DataFrame
 
     def affected_partitions(self) -> DataFrame:
-        """Partitions that lose or gain a row."""
-        return self.dropped.select(*PARTS).unionByName(self.landing.select(*PARTS)).distinct()
+        """Partitions that lose or gain a row, from the classification alone."""
+        gained = self.classified.where(F.col("action").isin("insert", "update")).select(
+            *[F.col(f"new_{p}").alias(p) for p in PARTS])
+        return self.dropped.select(*PARTS).unionByName(gained).distinct()
 
     def merged(self, stored: DataFrame) -> DataFrame:
         """The whole table after the merge, as a DataFrame."""
@@ -114,11 +116,15 @@ class MergePlan:
         return kept.unionByName(self.landing.select(*stored_in_affected.columns))
 
 
-def plan_merge(incoming: DataFrame, stored: DataFrame) -> MergePlan:
-    classified = classify(incoming, stored)
+def plan_from(incoming: DataFrame, classified: DataFrame) -> MergePlan:
+    """A merge plan from a (possibly staged) classification."""
     return MergePlan(classified, dropped_copies(classified), landing_rows(incoming, classified))
 
 
+def plan_merge(incoming: DataFrame, stored: DataFrame) -> MergePlan:
+    return plan_from(incoming, classify(incoming, stored))
+
+
 def partition_counts(before: DataFrame, after: DataFrame, affected: DataFrame) -> DataFrame:
     """rows_before, rows_after and becomes_empty for each affected partition."""
     b = before.groupBy(*PARTS).agg(F.count(F.lit(1)).alias("rows_before"))

@@ -100,15 +100,9 @@ def merge_into_silver(spark: SparkSession, incoming: DataFrame, silver_path: str
     """Merge one-row-per-claim ``incoming`` into the Silver table at
     ``silver_path``; returns the number of partitions cleared."""
     stored = T.read_table(spark, silver_path, S.SILVER_SCHEMA)
-    plan = upsert.plan_merge(incoming, stored)
     decisions = f"{run_dir}/merge_decisions"
-    plan.dropped.write.parquet(f"{decisions}/dropped")
-    plan.landing.select(*S.SILVER_COLUMNS).write.parquet(f"{decisions}/landing")
-    plan = upsert.MergePlan(
-        plan.classified,
-        spark.read.parquet(f"{decisions}/dropped"),
-        T.read_table(spark, f"{decisions}/landing", S.SILVER_SCHEMA),
-    )
+    upsert.classify(incoming, stored).write.parquet(decisions)
+    plan = upsert.plan_from(incoming, spark.read.parquet(decisions))
     affected = T.partition_values(plan.affected_partitions(), PARTS)
     if not affected:
         return 0
