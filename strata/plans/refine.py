@@ -34,7 +34,7 @@ from strata import schema as S
 from strata.functions import row_fingerprint, version_sort
 from strata.operators import cleanse, history, upsert, validate
 from strata.operators.latest import latest_per_key
-from strata.session import new_run_dir
+from strata.session import new_run_dir, require_utc
 from strata.sources import layers
 from strata.sources import tables as T
 
@@ -122,6 +122,7 @@ def run_refine(spark: SparkSession, bronze: DataFrame, silver_path: str, quarant
                run_dir: str | None = None, clock: _dt.datetime | None = None,
                on_step: Callable[[str], None] | None = None) -> RefineOutcome:
     """One refine run from ``bronze`` into the Silver and quarantine tables."""
+    require_utc(spark)
     step = on_step or (lambda name: None)
     run_dir = run_dir or new_run_dir(spark, "refine")
     clock = clock or now_utc()

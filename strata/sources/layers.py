@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from strata import schema as S
+from strata.session import require_utc
 
 EVENTS_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType(), True),
@@ -32,5 +33,6 @@ def table_path(base_dir: str, name: str) -> str:
 
 def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored under ``base_dir`` with its declared schema."""
+    require_utc(spark)
     schema = TABLE_SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(base_dir, name)).select(*schema.fieldNames())
