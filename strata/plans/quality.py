@@ -100,3 +100,13 @@ def capped_sample(spark: SparkSession, base_dir: str) -> DataFrame:
 def unexpected_values_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Values outside the allowed set of each Bronze set rule, with counts."""
     return Q.unexpected_values(layers.load(spark, base_dir, "claim_events"), suite(spark, base_dir, "bronze"))
+
+
+def check_layer(df: DataFrame, rules: DataFrame, layer: str, threshold: float = S.DEFAULT_GATE_THRESHOLD,
+                raise_on_failure: bool = True) -> dict:
+    """Validate a stored layer with its suite and return the gate row;
+    raise ``QualityGateError`` (rate and failed columns only) when it fails."""
+    row = gate(df, Q.load_suite(rules, layer), layer, threshold).first().asDict()
+    if raise_on_failure:
+        Q.enforce_gate(row)
+    return row

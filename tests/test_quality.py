@@ -82,3 +82,15 @@ def test_suite_is_one_scan(spark):
     suite = Q.Suite("t", [Q.Rule(1, Q.NOT_NULL, "c"), Q.Rule(2, Q.IN_SET, "c", value_set=("a",))])
     plan = Q.rule_verdicts(df, suite)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("LocalRelation") + plan.count("Relation") <= 2
+
+
+def test_check_layer_raises_on_failed_gate(spark):
+    from strata.plans.quality import check_layer
+    rules = spark.createDataFrame(
+        [("t", 1, Q.NOT_NULL, "c", None, None, None, 1.0)],
+        "suite string, rule_no int, expectation_type string, column_name string, min_value double, "
+        "max_value double, value_set array<string>, mostly double")
+    ok = check_layer(values(spark, ["a"]), rules, "t")
+    assert ok["passed"]
+    with pytest.raises(Q.QualityGateError):
+        check_layer(values(spark, ["a", None]), rules, "t")
