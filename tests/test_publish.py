@@ -65,3 +65,17 @@ def test_capped_sample_is_repeatable_and_sized(spark):
     assert sorted(r.id for r in sample.collect()) == sorted(r.id for r in again.collect())
     whole, f1 = capped_sample(df, cap=50_000, seed=11)
     assert f1 == 1.0 and whole.count() == 20_000
+
+
+def test_month_filter_prunes_silver_partitions(spark):
+    from strata import schema as S
+    from strata.operators import marts
+    from strata.sources import tables as T
+    from tests.rows import silver_from
+    path = fresh(spark, "prune")
+    T.write_partitioned(silver_from(spark, [event(claim_id="A", service_date=JAN), event(claim_id="B", service_date=FEB)]),
+                        path, S.SILVER_PARTITIONS)
+    silver = refine.read_silver(spark, path).where(F.col("claim_month") == F.lit("2024-02-01").cast("timestamp"))
+    plan = marts.daily_summary(silver)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(claim_month" in plan and "2024-02-01" in plan
+    assert marts.daily_summary(silver).count() == 1
