@@ -110,10 +110,12 @@ def merge_into_silver(spark: SparkSession, incoming: DataFrame, silver_path: str
     staged_path = f"{run_dir}/silver_staged"
     T.write_partitioned(plan.rebuilt_partitions(stored_affected), staged_path, PARTS)
     staged = T.read_table(spark, staged_path, S.SILVER_SCHEMA)
-    present = {tuple(sorted(v.items())) for v in T.partition_values(staged.select(*PARTS), PARTS)}
+    present_values = T.partition_values(staged.select(*PARTS), PARTS)
+    present = {tuple(sorted(v.items())) for v in present_values}
     emptied = [v for v in affected if tuple(sorted(v.items())) not in present]
     on_step("silver_staged")
-    T.overwrite_partitions(staged, silver_path, PARTS)
+    layout = T.spread_small(staged, PARTS, staged.count(), len(present_values))
+    T.overwrite_partitions(layout, silver_path, PARTS, layout_done=True)
     on_step("silver_partitions_replaced")
     return T.clear_partitions(spark, silver_path, S.SILVER_SCHEMA, PARTS, emptied)
 
