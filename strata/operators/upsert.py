@@ -10,7 +10,8 @@ that land there.
 
 A claim found in more than one stored partition (left behind when an earlier
 run stopped between replacing two partitions) keeps its preferred copy and
-the others are dropped, so rerunning a stopped merge repairs the table.
+the others are dropped when the claim is merged again, so rerunning a
+stopped merge with the same input repairs the table.
 """
 
 from __future__ import annotations
@@ -33,27 +34,37 @@ def incoming_wins(incoming_ts: Column, stored_ts: Column) -> Column:
     return (incoming_ts > stored_ts) | (stored_ts.isNull() & incoming_ts.isNotNull())
 
 
-def stored_keys(stored: DataFrame) -> DataFrame:
+def stored_keys(stored: DataFrame, only_for: DataFrame | None = None) -> DataFrame:
     """Per stored claim: number of copies, the partitions holding them, and
-    the version time and partition of the copy that is kept."""
+    the version time and partition of the copy that is kept.  ``only_for``
+    limits this to the claims of another DataFrame: a semi-join on claim id,
+    which adaptive execution turns into a broadcast when the incoming ids are
+    small, so stored keys of untouched claims are never shuffled."""
     order = newest_first("received_at") + greatest_first("claim_amount")
     kept = F.min(F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(order)],
                           F.struct("received_at", *PARTS).alias("_row")))["_row"]
-    return stored.select(KEY, "received_at", "claim_amount", *PARTS).groupBy(KEY).agg(
+    keys = stored.select(KEY, "received_at", "claim_amount", *PARTS)
+    if only_for is not None:
+        keys = keys.join(only_for.select(KEY).distinct(), KEY, "left_semi")
+    return keys.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("_copies"),
         F.collect_set(F.struct(*PARTS)).alias("_parts"),
         kept.alias("_kept"),
     )
 
 
-def classify(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Full classification, one row per claim in either side, with the
-    stored partitions of each claim (``_parts``) and copies (``_copies``)."""
+def classify(incoming: DataFrame, stored: DataFrame, include_kept: bool = True) -> DataFrame:
+    """Classification with the stored partitions of each claim (``_parts``)
+    and copies (``_copies``): one row per claim in either side, or, with
+    ``include_kept=False``, only the incoming claims (all a merge needs)."""
     inc = incoming.select(
         F.col(KEY), F.lit(True).alias("_incoming"), F.col("received_at").alias("_i_received_at"),
         *[F.col(p).alias(f"_i_{p}") for p in PARTS],
     )
-    joined = inc.join(stored_keys(stored), KEY, "full_outer")
+    if include_kept:
+        joined = inc.join(stored_keys(stored), KEY, "full_outer")
+    else:
+        joined = inc.join(stored_keys(stored, incoming), KEY, "left_outer")
     s_ts = F.col("_kept.received_at")
     action = (
         F.when(F.col("_copies").isNull(), F.lit("insert"))
@@ -122,7 +133,7 @@ def plan_from(incoming: DataFrame, classified: DataFrame) -> MergePlan:
 
 
 def plan_merge(incoming: DataFrame, stored: DataFrame) -> MergePlan:
-    return plan_from(incoming, classify(incoming, stored))
+    return plan_from(incoming, classify(incoming, stored, include_kept=False))
 
 
 def partition_counts(before: DataFrame, after: DataFrame, affected: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def merge_into_silver(spark: SparkSession, incoming: DataFrame, silver_path: str
     ``silver_path``; returns the number of partitions cleared."""
     stored = T.read_table(spark, silver_path, S.SILVER_SCHEMA)
     decisions = f"{run_dir}/merge_decisions"
-    upsert.classify(incoming, stored).write.parquet(decisions)
+    upsert.classify(incoming, stored, include_kept=False).write.parquet(decisions)
     plan = upsert.plan_from(incoming, spark.read.parquet(decisions))
     affected = T.partition_values(plan.affected_partitions(), PARTS)
     if not affected:
@@ -122,9 +122,17 @@ def merge_into_silver(spark: SparkSession, incoming: DataFrame, silver_path: str
 
 def run_refine(spark: SparkSession, bronze: DataFrame, silver_path: str, quarantine_path: str,
                run_dir: str | None = None, clock: _dt.datetime | None = None,
-               on_step: Callable[[str], None] | None = None) -> RefineOutcome:
-    """One refine run from ``bronze`` into the Silver and quarantine tables."""
+               on_step: Callable[[str], None] | None = None,
+               ingested_after: _dt.datetime | None = None) -> RefineOutcome:
+    """One refine run from ``bronze`` into the Silver and quarantine tables.
+
+    ``ingested_after`` limits the run to Bronze rows loaded after that time
+    (the previous run's high-water mark, see :func:`bronze_high_water_mark`):
+    newer versions replace stored rows exactly as in a full run, so a
+    scheduled job need not reread the whole log."""
     require_utc(spark)
+    if ingested_after is not None:
+        bronze = bronze.where(F.col("_ingested_at") > F.lit(ingested_after).cast("timestamp"))
     step = on_step or (lambda name: None)
     run_dir = run_dir or new_run_dir(spark, "refine")
     clock = clock or now_utc()
@@ -145,6 +153,11 @@ def run_refine(spark: SparkSession, bronze: DataFrame, silver_path: str, quarant
     return RefineOutcome(silver_path, quarantine_path, created, appended, cleared)
 
 
+def bronze_high_water_mark(bronze: DataFrame) -> _dt.datetime | None:
+    """Latest Bronze load time, to pass as ``ingested_after`` next run."""
+    return bronze.agg(F.max("_ingested_at")).first()[0]
+
+
 def adopt_table(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:
     """Store given rows as the job's starting table at ``path``."""
     if partition_cols:

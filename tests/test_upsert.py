@@ -100,14 +100,14 @@ def test_valid_then_invalid_newer_version(spark):
     assert refine.read_quarantine(spark, f"{root}/quarantine").count() == 1
 
 
-def test_merge_repairs_a_claim_left_in_two_partitions(spark):
+def test_merging_a_claim_again_repairs_copies_left_in_two_partitions(spark):
     root = fresh(spark, "repair")
     silver = f"{root}/silver"
     old = silver_from(spark, [event(claim_id="X", service_date=JAN, received_at=DAY)])
     new = silver_from(spark, [event(claim_id="X", service_date=FEB, received_at=DAY + dt.timedelta(days=1))])
     T.write_partitioned(old.unionByName(new), silver, S.SILVER_PARTITIONS)
-    refine.run_refine(spark, bronze(spark, [event(claim_id="Z")]), silver, f"{root}/quarantine",
-                      fresh(spark, "run"), clock=DAY)
+    rerun = [event(claim_id="X", service_date=FEB, received_at=DAY + dt.timedelta(days=1)), event(claim_id="Z")]
+    refine.run_refine(spark, bronze(spark, rerun), silver, f"{root}/quarantine", fresh(spark, "run"), clock=DAY)
     got = {(r.claim_id, r.claim_month) for r in refine.read_silver(spark, silver).collect()}
     assert got == {("X", dt.datetime(2024, 2, 1)), ("Z", dt.datetime(2024, 1, 1))}
 
@@ -167,3 +167,19 @@ def test_affected_partitions_law(spark, tmp_path):
     totals = counts.agg(F.sum("rows_after").alias("a"), F.sum("rows_before").alias("b")).first()
     inserts = plan.classified.where(F.col("action") == "insert").count()
     assert totals.a - totals.b == inserts == 1
+
+
+def test_incremental_run_equals_full_run(spark):
+    early = [event(claim_id="A", received_at=DAY, ingested_at=DAY), event(claim_id="B", ingested_at=DAY)]
+    later = [event(claim_id="A", claim_amount=7.0, received_at=DAY + dt.timedelta(days=1),
+                   ingested_at=DAY + dt.timedelta(days=1)),
+             event(claim_id="C", ingested_at=DAY + dt.timedelta(days=1))]
+    full, step = fresh(spark, "full"), fresh(spark, "step")
+    refine.run_refine(spark, bronze(spark, early + later), f"{full}/silver", f"{full}/q", fresh(spark, "r"), clock=DAY)
+    refine.run_refine(spark, bronze(spark, early), f"{step}/silver", f"{step}/q", fresh(spark, "r"), clock=DAY)
+    mark = refine.bronze_high_water_mark(bronze(spark, early))
+    refine.run_refine(spark, bronze(spark, early + later), f"{step}/silver", f"{step}/q", fresh(spark, "r"),
+                      clock=DAY, ingested_after=mark)
+    got = sorted(map(tuple, refine.read_silver(spark, f"{step}/silver").drop("_silver_loaded_at").collect()), key=repr)
+    want = sorted(map(tuple, refine.read_silver(spark, f"{full}/silver").drop("_silver_loaded_at").collect()), key=repr)
+    assert got == want
