@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import month_start, version_order
@@ -106,3 +106,23 @@ def provider_share(silver: DataFrame) -> DataFrame:
         F.try_divide(F.col("claims"), F.col("_all_claims")).cast("double").alias("claim_share"),
         F.try_divide(F.col("spend"), F.col("_all_spend")).cast("double").alias("spend_share"),
     )
+
+
+def top_members_by_spend(silver: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` members with the highest spend per payer and claim month
+    (ties by member id), with their claims and spend.  Spend is summed per
+    member first; the rank limit then runs before and after the shuffle."""
+    keys = ["payer_id", "claim_month"]
+    per = silver.groupBy(*keys, "member_id").agg(
+        F.count("claim_id").alias("claims"), F.sum("claim_amount").alias("spend"))
+    order = Window.partitionBy(*keys).orderBy(F.col("spend").desc_nulls_last(), F.col("member_id").asc_nulls_last())
+    ranked = per.withColumn("spend_rank", F.row_number().over(order)).where(F.col("spend_rank") <= k)
+    return ranked.select(*keys, "spend_rank", "member_id", "claims", "spend")
+
+
+def payer_id_variants(events: DataFrame) -> DataFrame:
+    """Raw payer id spellings under each canonical id (outer spaces removed,
+    upper-cased), with row counts, to fix spellings upstream."""
+    return events.where(F.col("payer_id").isNotNull()).groupBy(
+        F.upper(F.trim("payer_id")).alias("canonical_payer_id"), F.col("payer_id").alias("raw_payer_id")
+    ).agg(F.count(F.lit(1)).alias("row_count"))

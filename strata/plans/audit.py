@@ -42,3 +42,13 @@ def claim_arrival_lag(spark: SparkSession, base_dir: str) -> DataFrame:
 def provider_share_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Provider share of claims and spend per payer and month of stored Silver."""
     return history.provider_share(layers.load(spark, base_dir, "claim_current"))
+
+
+def top_members_by_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten highest-spending members per payer and month of stored Silver."""
+    return history.top_members_by_spend(layers.load(spark, base_dir, "claim_current"))
+
+
+def payer_id_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw payer id spellings per canonical payer id in the event log."""
+    return history.payer_id_variants(layers.load(spark, base_dir, "claim_events"))

@@ -413,6 +413,23 @@ SELECT any_value(b) AS raw_body, any_value(""" + _EVENT_FIELD.format(f="claim_id
 FROM decoded GROUP BY body HAVING count(*) > 1
 """
 
+TOP_MEMBERS_BY_SPEND = """
+SELECT payer_id, claim_month, spend_rank, member_id, claims, spend
+FROM (
+  SELECT payer_id, CAST(claim_month AT TIME ZONE 'UTC' AS TIMESTAMP) AS claim_month, member_id,
+         count(claim_id) AS claims, sum(claim_amount) AS spend,
+         row_number() OVER (PARTITION BY payer_id, claim_month
+                            ORDER BY sum(claim_amount) DESC NULLS LAST, member_id ASC NULLS LAST) AS spend_rank
+  FROM claim_current GROUP BY payer_id, claim_month, member_id
+) AS r
+WHERE spend_rank <= 10
+"""
+
+PAYER_ID_VARIANTS = """
+SELECT upper(trim(payer_id, ' ')) AS canonical_payer_id, payer_id AS raw_payer_id, count(*) AS row_count
+FROM claim_events WHERE payer_id IS NOT NULL GROUP BY payer_id
+"""
+
 QUERIES = {
     "normalize_claim_type": NORMALIZE_CLAIM_TYPE,
     "derive_service_calendar": DERIVE_SERVICE_CALENDAR,
@@ -436,6 +453,8 @@ QUERIES = {
     "months_to_republish": MONTHS_TO_REPUBLISH,
     "events_latest_per_user": EVENTS_LATEST_PER_USER,
     "events_parse_props": EVENTS_PARSE_PROPS,
+    "top_members_by_spend": TOP_MEMBERS_BY_SPEND,
+    "payer_id_variants": PAYER_ID_VARIANTS,
     "split_claim_codes": SPLIT_CLAIM_CODES,
     "parse_claim_messages": PARSE_CLAIM_MESSAGES,
     "redelivered_messages": REDELIVERED_MESSAGES,

@@ -29,6 +29,8 @@ QUERIES = {
     "months_to_republish": audit.months_to_republish,
     "events_latest_per_user": events.events_latest_per_user,
     "events_parse_props": events.events_parse_props,
+    "top_members_by_spend": audit.top_members_by_spend,
+    "payer_id_variants": audit.payer_id_variants,
     "split_claim_codes": refine.split_claim_codes,
     "parse_claim_messages": ingest.parse_claim_messages,
     "redelivered_messages": ingest.redelivered_messages,
