@@ -77,6 +77,23 @@ def full_refresh(spark: SparkSession, layout: ClaimsLayout, ingest_paths: Ingest
     return outcome
 
 
+def refine_and_publish_changes(spark: SparkSession, bronze: DataFrame, layout: ClaimsLayout,
+                               ingested_after=None, run_dir: str | None = None):
+    """Refine Bronze rows loaded after ``ingested_after`` into Silver, then
+    recompute Gold only for the claim months whose Silver partitions changed
+    (old and new months of moved claims).  On the first run, when Silver is
+    created, all of Gold is built."""
+    run_dir = run_dir or new_run_dir(spark, "incremental")
+    outcome = refine.run_refine(spark, bronze, layout.silver, layout.quarantine, f"{run_dir}/refine",
+                                ingested_after=ingested_after)
+    silver = refine.read_silver(spark, layout.silver)
+    if outcome.touched_months is None:
+        publish.publish_gold(spark, silver, layout.gold)
+    elif outcome.touched_months:
+        publish.publish_gold(spark, silver, layout.gold, months=outcome.touched_months)
+    return outcome
+
+
 def claims_full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merged Silver after one ingest, refine and publish over the stored
     tables.  Gate failures are recorded in the run's quality folder and

@@ -70,6 +70,9 @@ class RefineOutcome:
     created_silver: bool
     appended_rejects: int
     cleared_partitions: int
+    touched_months: list[str] | None = None
+    """Claim months whose Silver partitions gained or lost rows (old and new
+    months of moved claims); ``None`` when Silver was created."""
 
 
 def append_new_rejects(spark: SparkSession, rejects: DataFrame, quarantine_path: str, run_dir: str) -> int:
@@ -96,16 +99,18 @@ def append_new_rejects(spark: SparkSession, rejects: DataFrame, quarantine_path:
 
 
 def merge_into_silver(spark: SparkSession, incoming: DataFrame, silver_path: str, run_dir: str,
-                      on_step: Callable[[str], None]) -> int:
+                      on_step: Callable[[str], None]) -> tuple[int, list[str]]:
     """Merge one-row-per-claim ``incoming`` into the Silver table at
-    ``silver_path``; returns the number of partitions cleared."""
+    ``silver_path``; returns the number of partitions cleared and the claim
+    months of all rewritten partitions."""
     stored = T.read_table(spark, silver_path, S.SILVER_SCHEMA)
     decisions = f"{run_dir}/merge_decisions"
     upsert.classify(incoming, stored, include_kept=False).write.parquet(decisions)
     plan = upsert.plan_from(incoming, spark.read.parquet(decisions))
     affected = T.partition_values(plan.affected_partitions(), PARTS)
+    months = sorted({v["claim_month"] for v in affected if v["claim_month"] is not None})
     if not affected:
-        return 0
+        return 0, months
     stored_affected = stored.where(T.partition_predicate(affected, S.SILVER_SCHEMA))
     staged_path = f"{run_dir}/silver_staged"
     T.write_partitioned(plan.rebuilt_partitions(stored_affected), staged_path, PARTS)
@@ -117,7 +122,7 @@ def merge_into_silver(spark: SparkSession, incoming: DataFrame, silver_path: str
     layout = T.spread_small(staged, PARTS, staged.count(), len(present_values))
     T.overwrite_partitions(layout, silver_path, PARTS, layout_done=True)
     on_step("silver_partitions_replaced")
-    return T.clear_partitions(spark, silver_path, S.SILVER_SCHEMA, PARTS, emptied)
+    return T.clear_partitions(spark, silver_path, S.SILVER_SCHEMA, PARTS, emptied), months
 
 
 def run_refine(spark: SparkSession, bronze: DataFrame, silver_path: str, quarantine_path: str,
@@ -142,15 +147,15 @@ def run_refine(spark: SparkSession, bronze: DataFrame, silver_path: str, quarant
     valid = validate.valid_rows(candidates)
     step("candidates_staged")
     created = not T.path_exists(spark, silver_path)
-    cleared = 0
+    cleared, months = 0, None
     if created:
         T.write_partitioned(valid, silver_path, PARTS)
     else:
-        cleared = merge_into_silver(spark, valid, silver_path, run_dir, step)
+        cleared, months = merge_into_silver(spark, valid, silver_path, run_dir, step)
     step("silver_written")
     appended = append_new_rejects(spark, validate.quarantined_rows(candidates), quarantine_path, run_dir)
     step("quarantine_written")
-    return RefineOutcome(silver_path, quarantine_path, created, appended, cleared)
+    return RefineOutcome(silver_path, quarantine_path, created, appended, cleared, months)
 
 
 def bronze_high_water_mark(bronze: DataFrame) -> _dt.datetime | None:

@@ -79,3 +79,20 @@ def test_month_filter_prunes_silver_partitions(spark):
     plan = marts.daily_summary(silver)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(claim_month" in plan and "2024-02-01" in plan
     assert marts.daily_summary(silver).count() == 1
+
+
+def test_incremental_refresh_recomputes_only_touched_months(spark):
+    from strata.plans import pipeline
+    root = fresh(spark, "incremental")
+    layout = pipeline.ClaimsLayout([], f"{root}/silver", f"{root}/quarantine", f"{root}/gold", f"{root}/quality")
+    march = dt.datetime(2024, 3, 10)
+    first = [event(claim_id="X", service_date=JAN, ingested_at=DAY), event(claim_id="Y", service_date=march,
+                                                                           ingested_at=DAY)]
+    pipeline.refine_and_publish_changes(spark, bronze(spark, first), layout)
+    later = event(claim_id="X", service_date=FEB, received_at=DAY + dt.timedelta(days=1),
+                  ingested_at=DAY + dt.timedelta(days=1))
+    outcome = pipeline.refine_and_publish_changes(spark, bronze(spark, first + [later]), layout,
+                                                  ingested_after=DAY)
+    assert [m[:10] for m in outcome.touched_months] == ["2024-01-01", "2024-02-01"]
+    assert gold_months(spark, layout.gold, "claims_daily_summary") == [
+        dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)]
