@@ -39,7 +39,7 @@ def require_utc(spark: SparkSession) -> None:
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and staged tables."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach"
