@@ -8,6 +8,7 @@ stream checkpoints and lineage cuts.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,12 +39,18 @@ def require_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and staged tables."""
+    """The cluster's shared folder for checkpoints and staged tables.
+
+    Named by ``spark.checkpoint.dir``.  Where that is unset, a folder under
+    ``spark.sql.warehouse.dir`` serves, unless it lies on one machine's disk
+    while the executors run on others.
+    """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_runs"
+        local_files = root.startswith(("file:", "/")) or "://" not in root
+        if local_files and not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError(f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
