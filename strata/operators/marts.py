@@ -31,6 +31,12 @@ def _loaded(df: DataFrame, table: str, clock: _dt.datetime | None) -> DataFrame:
     return df.withColumns({"_gold_loaded_at": stamp, "_gold_table": F.lit(table)})
 
 
+def _approximate_percentiles(claims: DataFrame, keys: list[str], wanted: dict[str, float]) -> DataFrame:
+    """Amount percentiles per group, apart from distinct counts: together with
+    those, Spark would build and shuffle a sketch for every member of a group."""
+    return claims.groupBy(*keys).agg(*[F.percentile_approx("claim_amount", p).alias(name) for name, p in wanted.items()])
+
+
 def _status_is(value: str) -> Column:
     return F.count_if(F.col("status") == F.lit(value))
 
@@ -45,18 +51,15 @@ def daily_summary(silver: DataFrame, exact: bool = False, clock: _dt.datetime |
         F.sum("claim_amount").alias("total_claim_amount"),
         F.avg("claim_amount").alias("avg_claim_amount"),
     ]
-    if not exact:
-        measures += [
-            F.percentile_approx("claim_amount", 0.5).alias("median_claim_amount"),
-            F.percentile_approx("claim_amount", 0.95).alias("p95_claim_amount"),
-        ]
     measures.append(_status_is("denied").alias("denied_count"))
     out = silver.groupBy(*DAILY_KEYS).agg(*measures)
     if exact:
         pct = exact_percentiles(
             silver, DAILY_KEYS, "claim_amount", {"median_claim_amount": 0.5, "p95_claim_amount": 0.95}
         )
-        out = attach(out, pct, DAILY_KEYS)
+    else:
+        pct = _approximate_percentiles(silver, DAILY_KEYS, {"median_claim_amount": 0.5, "p95_claim_amount": 0.95})
+    out = attach(out, pct, DAILY_KEYS)
     out = out.withColumn("denial_rate", F.try_divide(F.col("denied_count"), F.col("claim_count")).cast("double"))
     cols = DAILY_KEYS + ["claim_count", "unique_members", "total_claim_amount", "avg_claim_amount",
                          "median_claim_amount", "p95_claim_amount", "denied_count", "denial_rate"]
@@ -93,13 +96,13 @@ def provider_scorecard(silver: DataFrame, exact: bool = False, clock: _dt.dateti
         F.sum("claim_amount").alias("total_billed"),
         F.avg("claim_amount").alias("avg_claim_amount"),
     ]
-    if not exact:
-        measures.append(F.percentile_approx("claim_amount", 0.5).alias("median_claim_amount"))
     measures += [_status_is("denied").alias("denied_claims"), _status_is("adjusted").alias("adjusted_claims")]
     out = known.groupBy(*PROVIDER_KEYS).agg(*measures)
     if exact:
         pct = exact_percentiles(known, PROVIDER_KEYS, "claim_amount", {"median_claim_amount": 0.5})
-        out = attach(out, pct, PROVIDER_KEYS)
+    else:
+        pct = _approximate_percentiles(known, PROVIDER_KEYS, {"median_claim_amount": 0.5})
+    out = attach(out, pct, PROVIDER_KEYS)
     out = out.withColumns({
         "denial_rate": F.try_divide(F.col("denied_claims"), F.col("total_claims")).cast("double"),
         "adjustment_rate": F.try_divide(F.col("adjusted_claims"), F.col("total_claims")).cast("double"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strata import schema as S
 
@@ -13,12 +14,13 @@ def sample_fraction(rows: int, cap: int = S.SAMPLE_CAP) -> float:
 
 
 def capped_sample(df: DataFrame, cap: int = S.SAMPLE_CAP, seed: int = 17) -> tuple[DataFrame, float]:
-    """Keep each row independently with probability ``min(1, cap / rows)``.
+    """Keep rows with probability ``min(1, cap / rows)``.
 
-    The cap bounds the expected size, not the actual one.  Spark seeds each
-    partition's generator from ``seed`` and the partition index, so the same
-    input files and seed give the same rows."""
+    The cap bounds the expected size, not the actual one.  A row is kept by a
+    hash of the seed and its own values, so the sample does not depend on how
+    the input is split into files and tasks; exact copies stay or go together."""
     fraction = sample_fraction(df.count(), cap)
     if fraction >= 1.0:
         return df, 1.0
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed), fraction
+    place = F.pmod(F.xxhash64(F.lit(seed), *df.columns), F.lit(1 << 30))
+    return df.where(place < fraction * (1 << 30)), fraction

@@ -119,8 +119,7 @@ def merge_into_silver(spark: SparkSession, incoming: DataFrame, silver_path: str
     present = {tuple(sorted(v.items())) for v in present_values}
     emptied = [v for v in affected if tuple(sorted(v.items())) not in present]
     on_step("silver_staged")
-    layout = T.spread_small(staged, PARTS, staged.count(), len(present_values))
-    T.overwrite_partitions(layout, silver_path, PARTS, layout_done=True)
+    T.overwrite_partitions(staged, silver_path, PARTS)
     on_step("silver_partitions_replaced")
     return T.clear_partitions(spark, silver_path, S.SILVER_SCHEMA, PARTS, emptied), months
 
@@ -133,11 +132,13 @@ def run_refine(spark: SparkSession, bronze: DataFrame, silver_path: str, quarant
 
     ``ingested_after`` limits the run to Bronze rows loaded after that time
     (the previous run's high-water mark, see :func:`bronze_high_water_mark`):
-    newer versions replace stored rows exactly as in a full run, so a
-    scheduled job need not reread the whole log."""
+    every version of the claims among them is refined again, so the outcome is
+    that of a full run, and other claims are left alone."""
     require_utc(spark)
     if ingested_after is not None:
-        bronze = bronze.where(F.col("_ingested_at") > F.lit(ingested_after).cast("timestamp"))
+        new = bronze.where(F.col("_ingested_at") > F.lit(ingested_after).cast("timestamp"))
+        claims = new.select(F.col("claim_id").alias("_new_claim")).distinct()
+        bronze = bronze.join(claims, F.col("claim_id").eqNullSafe(F.col("_new_claim")), "left_semi")
     step = on_step or (lambda name: None)
     run_dir = run_dir or new_run_dir(spark, "refine")
     clock = clock or now_utc()

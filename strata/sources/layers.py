@@ -36,3 +36,12 @@ def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     require_utc(spark)
     schema = TABLE_SCHEMAS[name]
     return spark.read.schema(schema).parquet(table_path(base_dir, name)).select(*schema.fieldNames())
+
+
+def load_as_stored(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` with the columns that its files have: declared types
+    where a column is declared, and no column that is missing from the files."""
+    require_utc(spark)
+    path, declared = table_path(base_dir, name), {f.name: f for f in TABLE_SCHEMAS[name].fields}
+    stored = spark.read.parquet(path).schema
+    return spark.read.schema(T.StructType([declared.get(f.name, f) for f in stored.fields])).parquet(path)

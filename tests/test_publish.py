@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.operators.sampling import capped_sample, sample_fraction
 from strata.plans import publish, refine
 from strata.session import shared_dir
-from tests.rows import DAY, bronze, event
+from tests.rows import DAY, bronze, event, silver_from
 
 JAN = dt.datetime(2024, 1, 10)
 FEB = dt.datetime(2024, 2, 10)
@@ -96,3 +96,20 @@ def test_incremental_refresh_recomputes_only_touched_months(spark):
     assert [m[:10] for m in outcome.touched_months] == ["2024-01-01", "2024-02-01"]
     assert gold_months(spark, layout.gold, "claims_daily_summary") == [
         dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)]
+
+
+def test_blank_and_missing_payers_survive_a_second_publish(spark, tmp_path):
+    rows = [event(claim_id=f"CLM-{i}", payer_id=p) for i, p in enumerate(["", "P1", "P2"])]
+    silver = silver_from(spark, rows)
+    silver = silver.withColumn("payer_id", F.when(F.col("payer_id") != "P2", F.col("payer_id")))
+    for _ in range(2):
+        publish.publish_gold(spark, silver, f"{tmp_path}/gold")
+        kept = publish.gold_partitions(spark, f"{tmp_path}/gold").groupBy("gold_table").agg(F.collect_set(F.coalesce("payer_id", F.lit("none"))).alias("p"))
+        assert [sorted(r.p) for r in kept.collect()] == [["", "P1", "none"]] * 3
+
+
+def test_sample_does_not_depend_on_file_splits(spark):
+    df = spark.range(20_000).withColumn("x", F.col("id") % 7)
+    one, _ = capped_sample(df.repartition(3), cap=2_000, seed=5)
+    other, _ = capped_sample(df.repartition(11), cap=2_000, seed=5)
+    assert {r.id for r in one.collect()} == {r.id for r in other.collect()}

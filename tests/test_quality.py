@@ -3,6 +3,8 @@
 import pytest
 
 from strata.operators import quality as Q
+from strata.plans import quality
+from tests.conftest import scale_dir
 
 
 def values(spark, vals, dtype="string"):
@@ -94,3 +96,15 @@ def test_check_layer_raises_on_failed_gate(spark):
     assert ok["passed"]
     with pytest.raises(Q.QualityGateError):
         check_layer(values(spark, ["a", None]), rules, "t")
+
+
+def test_checks_see_the_columns_that_files_have(spark, tmp_path):
+    source = scale_dir("sf0.001")
+    spark.read.parquet(f"{source}/quality_rules.parquet").write.parquet(f"{tmp_path}/quality_rules.parquet")
+    (spark.read.parquet(f"{source}/claim_current.parquet").drop("claim_month", "diagnosis_codes")
+     .write.parquet(f"{tmp_path}/claim_current.parquet"))
+    exists = {r.column_name: r.success for r in quality.expect_column_exists(spark, str(tmp_path)).collect()}
+    assert exists == {"claim_month": False, "service_date_dt": True, "place_of_service": True, "remarks": False}
+    rules = {r.column_name: r for r in quality.silver_rule_results(spark, str(tmp_path)).collect()}
+    assert not rules["claim_month"].success
+    assert rules["diagnosis_codes"].examined is None and not rules["diagnosis_codes"].success

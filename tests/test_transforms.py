@@ -43,8 +43,8 @@ def codes(spark, values):
 
 
 def test_pipe_delimited_codes_are_split(spark):
-    dx = codes(spark, ["J18.9|J96.0|Z87.891"])[0]
-    assert dx == ["J18.9", "J96.0", "Z87.891"]
+    dx = codes(spark, ["E11.9|I10|M54.5"])[0]
+    assert dx == ["E11.9", "I10", "M54.5"]
 
 
 def test_null_codes_stay_null(spark):
@@ -52,7 +52,7 @@ def test_null_codes_stay_null(spark):
 
 
 def test_repeated_codes_are_removed_in_first_seen_order(spark):
-    assert codes(spark, ["J18.9|J18.9|J96.0"]) == [["J18.9", "J96.0"]]
+    assert codes(spark, ["I10|I10|M54.5"]) == [["I10", "M54.5"]]
 
 
 @pytest.mark.parametrize("raw, expected", [
@@ -83,20 +83,20 @@ def reasons(spark, rows):
 
 
 def test_null_claim_id_is_quarantined(spark):
-    rows = [event(claim_id=None, claim_amount=200.0), event(claim_id="C020", member_id="M002", claim_amount=300.0)]
+    rows = [event(claim_id=None, claim_amount=61.5), event(claim_id="CLM-77", member_id="MBR-8", claim_amount=88.25)]
     checked = validate.with_failure_reasons(bronze(spark, rows))
     assert validate.valid_rows(checked).count() == 1
     assert validate.quarantined_rows(checked).count() == 1
 
 
 def test_negative_amount_is_quarantined(spark):
-    checked = validate.with_failure_reasons(bronze(spark, [event(claim_id="C021", claim_amount=-50.0)]))
+    checked = validate.with_failure_reasons(bronze(spark, [event(claim_id="CLM-78", claim_amount=-0.01)]))
     assert validate.valid_rows(checked).count() == 0
     assert validate.quarantined_rows(checked).count() == 1
 
 
 def test_valid_row_passes(spark):
-    rows = [event(claim_id="C022", claim_amount=750.0, diagnosis_codes="J18.9", procedure_codes="99213")]
+    rows = [event(claim_id="CLM-79", claim_amount=1240.1, diagnosis_codes="I10", procedure_codes="80053")]
     checked = validate.with_failure_reasons(bronze(spark, rows))
     assert validate.valid_rows(checked).count() == 1
     assert validate.quarantined_rows(checked).count() == 0
@@ -132,14 +132,14 @@ def latest(spark, rows):
 
 
 def test_latest_version_wins(spark):
-    rows = [event(claim_id="C010", claim_amount=500.0, received_at=DAY.replace(hour=8)),
-            event(claim_id="C010", claim_amount=550.0, received_at=DAY.replace(hour=9), status="adjusted")]
+    rows = [event(claim_id="CLM-31", claim_amount=73.4, received_at=DAY.replace(hour=3)),
+            event(claim_id="CLM-31", claim_amount=70.9, received_at=DAY.replace(hour=17), status="adjusted")]
     out = latest(spark, rows)
-    assert len(out) == 1 and out[0].claim_amount == 550.0
+    assert len(out) == 1 and out[0].claim_amount == 70.9
 
 
 def test_distinct_claims_survive(spark):
-    rows = [event(claim_id="C011"), event(claim_id="C012", member_id="M002", claim_type="PHARMACY")]
+    rows = [event(claim_id="CLM-41"), event(claim_id="CLM-42", member_id="MBR-8", claim_type="PHARMACY")]
     assert len(latest(spark, rows)) == 2
 
 
