@@ -27,7 +27,8 @@ from strata.llm.staging import stage
 END_OF_TEXT = "<|endoftext|>"
 # The byte-level vocabulary's pattern for words, numbers, symbols and spaces.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PACK_ROWS = 200_000
+# A task packs so many pieces at a time, or pieces of so many tokens where it holds them.
+PACK_ROWS, PACK_TOKENS = 200_000, 8_000_000
 _encodings = {}
 
 
@@ -57,13 +58,13 @@ def cut_documents(docs: DataFrame, tokenizer_dir: str, length: int, end_id: int
                 ids = np.append(encode(text or "", allowed_special="all").astype("<u4"), np.uint32(end_id))
                 for start in range(0, len(ids), length):
                     piece = ids[start:start + length]
-                    rows.append((doc, start, len(piece), zlib.crc32(piece), len(ids), *[piece] * keep_ids))
+                    rows.append((doc, start, len(piece), zlib.crc32(piece), len(ids), *[piece.view("<i4")] * keep_ids))
             out = pd.DataFrame(rows, columns=["id", "start", "length", "ids_crc32", "doc_tokens", *["ids"] * keep_ids])
             yield out.astype({"id": frame["id"].dtype}) if len(out) else out
 
     source = docs.select(F.col(id_col).alias("id"), "text")
     schema = f"id {source.schema['id'].dataType.simpleString()}, start long, length long, ids_crc32 long, doc_tokens long"
-    return source.mapInPandas(cut, schema + ", ids array<long>" * keep_ids).withColumnRenamed("id", id_col)
+    return source.mapInPandas(cut, schema + ", ids array<int>" * keep_ids).withColumnRenamed("id", id_col)
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,25 +110,32 @@ def pack(docs: DataFrame, tokenizer_dir: str, length: int = 1024, end_id: int =
     pieces = stage(cut_documents(docs, tokenizer_dir, length, end_id, keep_ids, id_col), "pieces")
 
     def place(frames):
-        held, size, packs = [], 0, 0
+        held, size, used = [], 0, 0
+
+        def placed(frame, sequence, offset):
+            nonlocal used
+            out = frame.assign(sequence=sequence + used, offset=offset)
+            used += int(sequence.max()) + 1
+            return out
 
         def packed():
-            whole = pd.concat(held, ignore_index=True)
-            whole["sequence"], whole["offset"] = best_fit_decreasing(whole["length"].to_numpy(), length)
-            whole["pack"] = packs
-            return whole
+            tails = pd.concat(held, ignore_index=True)
+            return placed(tails, *best_fit_decreasing(tails["length"].to_numpy(), length))
 
         for frame in frames:
-            held.append(frame)
-            size += len(frame)
-            if size >= PACK_ROWS:
+            full = frame["length"] == length
+            if full.any():
+                yield placed(frame[full], np.arange(full.sum()), 0)
+            held.append(frame[~full])
+            size += int(frame["length"][~full].sum()) if keep_ids else len(held[-1])
+            if size >= (PACK_TOKENS if keep_ids else PACK_ROWS):
                 yield packed()
-                held, size, packs = [], 0, packs + 1
-        if held:
+                held, size = [], 0
+        if size:
             yield packed()
 
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    placed = pieces.mapInPandas(place, kept + ", sequence long, offset long, pack long")
-    # Partition, pack and sequence number make an id that no other task uses.
-    number = F.shiftleft(F.spark_partition_id().cast("long"), 40) + F.shiftleft("pack", 24) + F.col("sequence")
-    return placed.withColumn("sequence_id", number).drop("pack", "sequence")
+    placed = pieces.mapInPandas(place, kept + ", sequence long, offset long")
+    # Partition and sequence number make an id that no other task uses.
+    number = F.shiftleft(F.spark_partition_id().cast("long"), 40) + F.col("sequence")
+    return placed.withColumn("sequence_id", number).drop("sequence")
