@@ -28,7 +28,9 @@ END_OF_TEXT = "<|endoftext|>"
 # The byte-level vocabulary's pattern for words, numbers, symbols and spaces.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A task packs so many pieces at a time, or pieces of so many tokens where it holds them.
-PACK_ROWS, PACK_TOKENS = 200_000, 8_000_000
+PACK_ROWS, PACK_TOKENS = 200_000, 4_000_000
+# Pieces that a task that cuts documents holds at a time.
+CUT_ROWS = 2000
 _encodings = {}
 
 
@@ -52,6 +54,7 @@ def cut_documents(docs: DataFrame, tokenizer_dir: str, length: int, end_id: int
     """
     def cut(frames):
         encode = _encoding(tokenizer_dir).encode_to_numpy
+        columns = ["id", "start", "length", "ids_crc32", "doc_tokens", *["ids"] * keep_ids]
         for frame in frames:
             rows = []
             for doc, text in zip(frame["id"], frame["text"]):
@@ -59,8 +62,11 @@ def cut_documents(docs: DataFrame, tokenizer_dir: str, length: int, end_id: int
                 for start in range(0, len(ids), length):
                     piece = ids[start:start + length]
                     rows.append((doc, start, len(piece), zlib.crc32(piece), len(ids), *[piece.view("<i4")] * keep_ids))
-            out = pd.DataFrame(rows, columns=["id", "start", "length", "ids_crc32", "doc_tokens", *["ids"] * keep_ids])
-            yield out.astype({"id": frame["id"].dtype}) if len(out) else out
+                if len(rows) >= CUT_ROWS:
+                    yield pd.DataFrame(rows, columns=columns).astype({"id": frame["id"].dtype})
+                    rows = []
+            if rows:
+                yield pd.DataFrame(rows, columns=columns).astype({"id": frame["id"].dtype})
 
     source = docs.select(F.col(id_col).alias("id"), "text")
     schema = f"id {source.schema['id'].dataType.simpleString()}, start long, length long, ids_crc32 long, doc_tokens long"
