@@ -8,7 +8,8 @@ else such URLs say.  Host rules come first; the longest that fits decides.
 
 Edge cases: a NULL url, or one without ``://``, has an empty host and path and
 is allowed.  Repeated rows are judged each on their own.  NULL page texts add
-no words.  An empty table gives an empty result.
+no words.  Runs of over 200 letters are segmented in pieces of 200.  An empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ SEED_WORDS = ("adult", "ads", "bets", "casino", "gambling", "malware", "phishing
 SEED_COUNT, SEED_SIGHTINGS = 1000, 10
 LONGEST_WORD = 24
 BINS = 1 << 16
-_NAME = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# A run of letters; longer runs are read in pieces of this length.
+_NAME = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]{1,200}"
 _TAG = re.compile(r"<(?:script|style)\b.*?</(?:script|style)>|<[^>]*>", re.S | re.I)
 
 

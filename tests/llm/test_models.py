@@ -118,3 +118,10 @@ def test_urls_follow_rules_then_words(spark):
     assert got[8:12] == [("", "", None, "allow"), ("", "", None, "allow"), ("org", "", None, "allow"), ("u@h:1", "/p://q", None, "allow")]
     assert {v for *_, v in got[12:]} == {"allow"} and len(got) == len(urls)
     assert url_filter.judge_urls(pages.where("false"), rules).count() == 0
+
+
+def test_very_long_names_in_urls(spark):
+    pages = spark.createDataFrame([(1, "http://" + "casino" * 5000 + ".com/a", None), (2, None, "x")], "page_id long, url string, html string")
+    got = {r.page_id: r for r in url_filter.judge_urls(pages, []).collect()}
+    assert got[1].verdict == "block" and "".join(got[1].words).count("casino") > 4500
+    assert (got[2].host, got[2].path, got[2].verdict) == ("", "", "allow")
