@@ -11,13 +11,16 @@ Order of work, per run:
 4. Create Silver when it does not exist; otherwise merge: newer versions
    replace stored rows, and only partitions that gain or lose a row are
    rebuilt, staged, and swapped in with dynamic partition overwrite.
-   Partitions left without rows are cleared.
+   Partitions left without rows are cleared.  A swap log beside the table
+   names the staged rows until the swap is done.
 5. Append rejects the quarantine does not already hold.
 
 One writer at a time is assumed; the tables are plain Parquet without a
-transaction log.  A run stopped at any point can be rerun from the start:
-the merge is idempotent and repairs claims left in two partitions, and the
-quarantine append skips stored rows.
+transaction log.  A run stopped at any point can be rerun from the start: it
+first completes a swap that was under way, the merge is idempotent, and the
+quarantine append skips stored rows.  Until then :func:`read_silver` takes the
+partitions of an unfinished swap from its staged rows, so Silver stays whole;
+keep the run folders of stopped runs.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from strata import schema as S
@@ -41,6 +44,7 @@ from strata.sources import tables as T
 log = logging.getLogger(__name__)
 
 PARTS = list(S.SILVER_PARTITIONS)
+SWAP_SCHEMA = "staged string, partitions array<map<string,string>>, done boolean"
 
 
 def latest_versions(bronze: DataFrame) -> DataFrame:
@@ -98,30 +102,62 @@ def append_new_rejects(spark: SparkSession, rejects: DataFrame, quarantine_path:
     return count
 
 
+def _swap_log(silver_path: str) -> str:
+    return silver_path.rstrip("/") + "_swaps"
+
+
+def _log_swap(spark: SparkSession, silver_path: str, staged: str, partitions: list[dict], done: bool) -> None:
+    record = spark.createDataFrame([(staged, partitions, done)], SWAP_SCHEMA)
+    T.append_rows(record.coalesce(1), _swap_log(silver_path))
+
+
+def pending_swap(spark: SparkSession, silver_path: str) -> Row | None:
+    """The partition swap that was begun and not finished: its ``staged``
+    folder and the ``partitions`` it replaces."""
+    if not T.path_exists(spark, _swap_log(silver_path)):
+        return None
+    records = spark.read.schema(SWAP_SCHEMA).parquet(_swap_log(silver_path))
+    return records.where("NOT done").join(records.where("done").select("staged"), "staged", "left_anti").first()
+
+
+def finish_swap(spark: SparkSession, silver_path: str, on_step: Callable[[str], None]) -> tuple[int, set[str]]:
+    """Put the staged partitions of a pending swap in place; returns the number
+    of partitions cleared and the claim months of all replaced ones.  Safe to
+    repeat after a stop at any point."""
+    swap = pending_swap(spark, silver_path)
+    if swap is None:
+        return 0, set()
+    staged = T.read_table(spark, swap.staged, S.SILVER_SCHEMA)
+    present = T.partition_values(staged, PARTS)
+    T.overwrite_partitions(staged, silver_path, PARTS)
+    on_step("silver_partitions_replaced")
+    emptied = [v for v in swap.partitions if v not in present]
+    cleared = T.clear_partitions(spark, silver_path, S.SILVER_SCHEMA, PARTS, emptied)
+    _log_swap(spark, silver_path, swap.staged, [], done=True)
+    return cleared, {v["claim_month"] for v in swap.partitions if v["claim_month"] is not None}
+
+
 def merge_into_silver(spark: SparkSession, incoming: DataFrame, silver_path: str, run_dir: str,
                       on_step: Callable[[str], None]) -> tuple[int, list[str]]:
     """Merge one-row-per-claim ``incoming`` into the Silver table at
     ``silver_path``; returns the number of partitions cleared and the claim
-    months of all rewritten partitions."""
+    months of all rewritten partitions, those of a swap left by a stopped run
+    included."""
+    cleared, months = finish_swap(spark, silver_path, on_step)
     stored = T.read_table(spark, silver_path, S.SILVER_SCHEMA)
     decisions = f"{run_dir}/merge_decisions"
     upsert.classify(incoming, stored, include_kept=False).write.parquet(decisions)
     plan = upsert.plan_from(incoming, spark.read.parquet(decisions))
     affected = T.partition_values(plan.affected_partitions(), PARTS)
-    months = sorted({v["claim_month"] for v in affected if v["claim_month"] is not None})
-    if not affected:
-        return 0, months
-    stored_affected = stored.where(T.partition_predicate(affected, S.SILVER_SCHEMA))
-    staged_path = f"{run_dir}/silver_staged"
-    T.write_partitioned(plan.rebuilt_partitions(stored_affected), staged_path, PARTS)
-    staged = T.read_table(spark, staged_path, S.SILVER_SCHEMA)
-    present_values = T.partition_values(staged.select(*PARTS), PARTS)
-    present = {tuple(sorted(v.items())) for v in present_values}
-    emptied = [v for v in affected if tuple(sorted(v.items())) not in present]
-    on_step("silver_staged")
-    T.overwrite_partitions(staged, silver_path, PARTS)
-    on_step("silver_partitions_replaced")
-    return T.clear_partitions(spark, silver_path, S.SILVER_SCHEMA, PARTS, emptied), months
+    if affected:
+        stored_affected = stored.where(T.partition_predicate(affected, S.SILVER_SCHEMA))
+        staged_path = f"{run_dir}/silver_staged"
+        T.write_partitioned(plan.rebuilt_partitions(stored_affected), staged_path, PARTS)
+        _log_swap(spark, silver_path, staged_path, affected, done=False)
+        on_step("silver_staged")
+        newly_cleared, rewritten = finish_swap(spark, silver_path, on_step)
+        cleared, months = cleared + newly_cleared, months | rewritten
+    return cleared, sorted(months)
 
 
 def run_refine(spark: SparkSession, bronze: DataFrame, silver_path: str, quarantine_path: str,
@@ -173,7 +209,12 @@ def adopt_table(df: DataFrame, path: str, partition_cols: list[str] | None = Non
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    return T.read_table(spark, path, S.SILVER_SCHEMA)
+    """Current claims, whole also while a stopped run's swap is unfinished."""
+    stored, swap = T.read_table(spark, path, S.SILVER_SCHEMA), pending_swap(spark, path)
+    if swap is None:
+        return stored
+    replaced = F.coalesce(T.partition_predicate(swap.partitions, S.SILVER_SCHEMA), F.lit(False))
+    return stored.where(~replaced).unionByName(T.read_table(spark, swap.staged, S.SILVER_SCHEMA))
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:

@@ -183,3 +183,34 @@ def test_incremental_run_equals_full_run(spark):
     got = sorted(map(tuple, refine.read_silver(spark, f"{step}/silver").drop("_silver_loaded_at").collect()), key=repr)
     want = sorted(map(tuple, refine.read_silver(spark, f"{full}/silver").drop("_silver_loaded_at").collect()), key=repr)
     assert got == want
+
+
+@pytest.mark.parametrize("stop, lost_partition", [
+    ("silver_staged", False), ("silver_staged", True), ("silver_partitions_replaced", False)])
+def test_silver_is_whole_after_a_stop_in_the_swap(spark, stop, lost_partition):
+    """A claim moves month, another stays; a partition folder may be gone at the stop."""
+    root = fresh(spark, "stopped-swap")
+    silver, quarantine = f"{root}/silver", f"{root}/quarantine"
+    later = DAY + dt.timedelta(days=40)
+    run(spark, [event("A"), event("B"), event("C", service_date=later), event("N", claim_type=None)], silver, quarantine)
+    moved = bronze(spark, [event("A", service_date=later, received_at=later, claim_amount=7.0)])
+
+    def hook(name):
+        if name == stop:
+            raise RuntimeError(name)
+
+    with pytest.raises(RuntimeError, match=stop):
+        refine.run_refine(spark, moved, silver, quarantine, fresh(spark, "run"), clock=DAY, on_step=hook)
+    if lost_partition:
+        gone = T.partition_values(T.read_table(spark, silver, S.SILVER_SCHEMA).where("claim_id = 'C'"), S.SILVER_PARTITIONS)
+        T.clear_partitions(spark, silver, S.SILVER_SCHEMA, S.SILVER_PARTITIONS, gone)
+
+    def current():
+        return sorted((r.claim_id, r.claim_month.month, r.claim_amount) for r in refine.read_silver(spark, silver).collect())
+
+    whole = current()
+    assert [row for row in whole if row[0] != "N"] == [("A", 2, 7.0), ("B", 1, 100.0), ("C", 2, 100.0)]
+    outcome = refine.run_refine(spark, moved, silver, quarantine, fresh(spark, "run"), clock=DAY)
+    assert current() == whole and refine.pending_swap(spark, silver) is None
+    assert T.read_table(spark, silver, S.SILVER_SCHEMA).count() == len(whole)
+    assert any(month.startswith("2024-02") for month in outcome.touched_months)
