@@ -2,8 +2,9 @@
 
 Every tree splits the vectors again and again by random hyperplanes through
 their mean.  Vectors close to a hyperplane go to both sides, so that a close
-pair is seldom parted, and several trees make up for those that are.  Vectors
-are compared within leaves, in double precision, so every reported link is
+pair is seldom parted, and further trees make up for those that are.  Larger
+tables need deeper trees, and get more of them, so that the share of pairs that
+no tree keeps together stays the same.  Vectors are compared within leaves, in double precision, so every reported link is
 real.  A pair that shares several leaves counts in the first of them only.
 
 Edge cases: NULL, empty and all-zero vectors, and vectors with NULL, NaN or
@@ -27,7 +28,22 @@ from strata.llm.staging import stage
 LEAF_ROWS = 1000
 # Width of the band beside a hyperplane that goes to both sides, in standard
 # deviations of a random projection, and the share of rows each side then gets.
-SPILL, CHILD_SHARE = 0.25, 0.6
+SPILL, CHILD_SHARE = 0.1, 0.54
+# Share of the pairs just at the threshold that may be parted in every tree.
+MISSED = 0.0005
+
+
+def _trees(threshold: float, centre: np.ndarray, depth: int) -> int:
+    """How many trees of a depth part at most ``MISSED`` of the pairs at the threshold."""
+    spread = math.sqrt(max(1e-6, 1 - centre @ centre))
+    half = math.sqrt(max(0.0, 1 - threshold) / 2) + 1e-9  # half a pair's distance, along a random line
+    middle = math.sqrt(max(spread ** 2 - half ** 2, 1e-6))
+    # A split parts a pair if its middle lies at x and its halves reach over the band on both sides.
+    at = np.linspace(0, 6 * middle, 2000)
+    beyond = np.array([math.erfc((SPILL * spread + x) / half / math.sqrt(2)) for x in at])
+    density = np.exp(-(at / middle) ** 2 / 2) / (middle * math.sqrt(2 * math.pi))
+    parted = 1 - (1 - min(0.5, 2 * float((beyond * density).sum() * (at[1] - at[0])))) ** depth
+    return max(1, math.ceil(math.log(MISSED) / math.log(parted))) if parted > MISSED else 1
 
 
 def _leaves(units: np.ndarray, centre: np.ndarray, trees: int, depth: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,12 +64,11 @@ def _leaves(units: np.ndarray, centre: np.ndarray, trees: int, depth: int, seed:
     return np.concatenate([n for n, _ in found]), np.concatenate([a for _, a in found])
 
 
-def _unseen(leaves: list[np.ndarray], one: np.ndarray, other: np.ndarray, leaf: int) -> np.ndarray:
-    """Which pairs have no common leaf before ``leaf``."""
+def _unseen(leaves: list[np.ndarray], one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Which pairs have no common leaf among the given ones, each vector's before this leaf."""
     widest = max(map(len, leaves))
     earlier = np.full((len(leaves), widest), -1, dtype=np.int64)
     for row, own in enumerate(leaves):
-        own = own[own < leaf]
         earlier[row, :len(own)] = own
     fresh = np.ones(len(one), dtype=bool)
     for start in range(0, len(one), 20_000):
@@ -64,7 +79,7 @@ def _unseen(leaves: list[np.ndarray], one: np.ndarray, other: np.ndarray, leaf:
 
 
 def link_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding",
-                 trees: int = 4, seed: int = 0) -> DataFrame:
+                 seed: int = 0) -> DataFrame:
     """``vectors``' ids with n_links and component_id for cosine >= ``threshold``."""
     usable = (F.expr(f"size({vector_col}) > 0") & F.expr(f"exists({vector_col}, x -> x <> 0)")
               & F.expr(f"forall({vector_col}, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"))
@@ -78,39 +93,44 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_
              .orderBy("size", "pos").toPandas())
     centres = {size: part["mean"].to_numpy() for size, part in means.groupby("size")}
     depth = max(0, math.ceil(math.log(max(1, classes.count()) / LEAF_ROWS) / -math.log(CHILD_SHARE)))
+    trees = max([_trees(threshold, centre, depth) for centre in centres.values()], default=1)
+
+    def units_of(vectors: pd.Series) -> np.ndarray:
+        raw = np.stack(vectors.to_numpy()).astype(np.float64)
+        raw /= np.abs(raw).max(axis=1, keepdims=True)
+        return raw / np.linalg.norm(raw, axis=1, keepdims=True)
 
     def place(frames):
         for frame in frames:
             for size, part in frame.groupby(frame["vector"].map(len)):
                 for start in range(0, len(part), 2000):
                     some = part.iloc[start:start + 2000]
-                    raw = np.stack(some["vector"].to_numpy()).astype(np.float64)
-                    raw /= np.abs(raw).max(axis=1, keepdims=True)
-                    units = raw / np.linalg.norm(raw, axis=1, keepdims=True)
-                    leaf, at = _leaves(units, centres[size], trees, depth, seed)
+                    leaf, at = _leaves(units_of(some["vector"]), centres[size], trees, depth, seed)
                     order = np.argsort(at, kind="stable")
                     own = np.split(leaf[order], np.cumsum(np.bincount(at, minlength=len(some)))[:-1])
                     yield pd.DataFrame({"leaf": leaf, "node": some["node"].to_numpy()[at],
                                         "copies": some["copies"].to_numpy()[at],
-                                        "unit": [units[i].tobytes() for i in at], "leaves": [own[i] for i in at]})
+                                        "vector": some["vector"].to_numpy()[at],
+                                        "earlier": [own[i][own[i] < here] for here, i in zip(leaf, at)]})
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("node", ignore_index=True)
         node, copies, block = (frame[c].to_numpy() for c in ("node", "copies", "block"))
-        units = np.frombuffer(b"".join(frame["unit"]), dtype=np.float64).reshape(len(frame), -1)
+        units = units_of(frame["vector"])
         near = units @ units.T >= threshold
         near |= near.T
         if frame["first"].iat[0] != frame["second"].iat[0]:
             near &= block[:, None] != block[None, :]
         np.fill_diagonal(near, False)
         one, other = np.nonzero(np.triu(near))
-        new = _unseen(frame["leaves"].tolist(), one, other, frame["leaf"].iat[0]) if len(one) else np.zeros(0, dtype=bool)
+        new = _unseen(frame["earlier"].tolist(), one, other) if len(one) else np.zeros(0, dtype=bool)
         links = (np.bincount(one[new], copies[other[new]], len(frame)) + np.bincount(other[new], copies[one[new]], len(frame)))
         roots, linked = local_roots(near), near.any(axis=1)
         return pd.DataFrame({"node": node[linked], "root": node[roots[linked]], "links": links[linked].astype(np.int64)})
 
     leaves = stage(classes.select("vector", "node", "copies").mapInPandas(
-        place, "leaf long, node long, copies long, unit binary, leaves array<long>"), "leaves")
+        place, f"leaf long, node long, copies long, vector {classes.schema['vector'].dataType.simpleString()}, "
+               "earlier array<long>"), "leaves")
     found = stage(in_blocks(leaves, "leaf", "node", 2 * LEAF_ROWS).groupBy("leaf", "first", "second")
                   .applyInPandas(compare, "node long, root long, links long"), "vector-links")
     roots = components(found.select("node", "root"))
