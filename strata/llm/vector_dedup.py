@@ -36,7 +36,8 @@ MISSED = 0.0005
 def _trees(threshold: float, centre: np.ndarray, depth: int) -> int:
     """How many trees of a depth part at most ``MISSED`` of the pairs at the threshold."""
     spread = math.sqrt(max(1e-6, 1 - centre @ centre))
-    half = math.sqrt(max(0.0, 1 - threshold) / 2) + 1e-9  # half a pair's distance, along a random line
+    # Half a pair's distance, along a random line; no more than that of any two vectors.
+    half = min(math.sqrt(max(1e-12, 1 - threshold) / 2), spread / math.sqrt(2))
     middle = math.sqrt(max(spread ** 2 - half ** 2, 1e-6))
     # A split parts a pair if its middle lies at x and its halves reach over the band on both sides.
     at = np.linspace(0, 6 * middle, 2000)
@@ -89,11 +90,13 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_
                     .withColumn("node", F.xxhash64("vector")), "vectors")
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
     means = (classes.select(F.size("vector").alias("size"), length.alias("length"), F.posexplode("vector"))
-             .groupBy("size", "pos").agg(F.avg(F.col("col") / F.col("length")).alias("mean"))
+             .groupBy("size", "pos").agg(F.avg(F.col("col") / F.col("length")).alias("mean"), F.count("*").alias("rows"))
              .orderBy("size", "pos").toPandas())
-    centres = {size: part["mean"].to_numpy() for size, part in means.groupby("size")}
-    depth = max(0, math.ceil(math.log(max(1, classes.count()) / LEAF_ROWS) / -math.log(CHILD_SHARE)))
-    trees = max([_trees(threshold, centre, depth) for centre in centres.values()], default=1)
+    forests = {}  # by vector size: centre, trees and their depth
+    for size, part in means.groupby("size"):
+        centre = part["mean"].to_numpy()
+        depth = max(0, math.ceil(math.log(part["rows"].iat[0] / LEAF_ROWS) / -math.log(CHILD_SHARE)))
+        forests[size] = centre, _trees(threshold, centre, depth), depth
 
     def units_of(vectors: pd.Series) -> np.ndarray:
         raw = np.stack(vectors.to_numpy()).astype(np.float64)
@@ -105,7 +108,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_
             for size, part in frame.groupby(frame["vector"].map(len)):
                 for start in range(0, len(part), 2000):
                     some = part.iloc[start:start + 2000]
-                    leaf, at = _leaves(units_of(some["vector"]), centres[size], trees, depth, seed)
+                    leaf, at = _leaves(units_of(some["vector"]), *forests[size], seed)
                     order = np.argsort(at, kind="stable")
                     own = np.split(leaf[order], np.cumsum(np.bincount(at, minlength=len(some)))[:-1])
                     yield pd.DataFrame({"leaf": leaf, "node": some["node"].to_numpy()[at],
