@@ -15,7 +15,7 @@ from strata.functions import month_start, version_order
 from strata.operators.percentiles import attach, exact_percentiles
 
 
-def _latest_of(fields: list[str]):
+def latest_row(fields: list[str]):
     """``min`` over the version order carrying ``fields`` of the winning row."""
     keys = [k.alias(f"_k{i}") for i, k in enumerate(version_order())]
     return F.min(F.struct(*keys, F.struct(*[F.col(f) for f in fields]).alias("_row")))["_row"]
@@ -25,7 +25,7 @@ def version_history(events: DataFrame) -> DataFrame:
     """Per claim: distinct versions, NULL-time versions, first and last
     receipt, distinct statuses and the current status and amount."""
     versions = events.dropDuplicates()
-    latest = _latest_of(["status", "claim_amount"])
+    latest = latest_row(["status", "claim_amount"])
     out = versions.groupBy("claim_id").agg(
         F.count(F.lit(1)).alias("versions"),
         F.count_if(F.col("received_at").isNull()).alias("null_received_versions"),
@@ -43,7 +43,7 @@ def version_history(events: DataFrame) -> DataFrame:
 
 def cross_month_claims(events: DataFrame) -> DataFrame:
     """Claims whose versions fall in two or more service months."""
-    latest = _latest_of(["service_date"])
+    latest = latest_row(["service_date"])
     out = events.groupBy("claim_id").agg(
         F.array_sort(F.collect_set(month_start("service_date"))).alias("claim_months"),
         latest.alias("_latest"),

@@ -1,5 +1,5 @@
 """Audit views of the event log: amendment history, moves between months,
-replayed copies and the months a new load touches."""
+replayed copies, the months a new load touches, and claims' way to a decision."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import history
+from strata.operators import history, lifecycle
 from strata.sources import layers
 
 # Default cut-off of the last publish for months_to_republish (UTC).
@@ -52,3 +52,29 @@ def top_members_by_spend(spark: SparkSession, base_dir: str) -> DataFrame:
 def payer_id_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw payer id spellings per canonical payer id in the event log."""
     return history.payer_id_variants(layers.load(spark, base_dir, "claim_events"))
+
+
+def out_of_order_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Versions that reached the broker after a newer version of their claim."""
+    return lifecycle.late_arrivals(layers.load(spark, base_dir, "claim_events"))
+
+
+def adjudication_turnaround(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from first receipt to a decision, open and overturned claims."""
+    return lifecycle.adjudication_turnaround(layers.load(spark, base_dir, "claim_events"))
+
+
+def open_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantined claims that no later valid version has put right."""
+    return lifecycle.open_quarantine(layers.load(spark, base_dir, "claim_rejects"),
+                                     layers.load(spark, base_dir, "claim_current"))
+
+
+def denials_by_procedure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Denial rates per payer and procedure, with the most frequent diagnosis."""
+    return lifecycle.denials_by_procedure(layers.load(spark, base_dir, "claim_current"))
+
+
+def claims_development_triangle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claims and spend of each service month as later versions came in."""
+    return lifecycle.development_triangle(layers.load(spark, base_dir, "claim_events"))

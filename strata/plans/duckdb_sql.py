@@ -430,6 +430,87 @@ SELECT upper(trim(payer_id, ' ')) AS canonical_payer_id, payer_id AS raw_payer_i
 FROM claim_events WHERE payer_id IS NOT NULL GROUP BY payer_id
 """
 
+OUT_OF_ORDER_VERSIONS = """
+WITH v AS (SELECT DISTINCT * FROM claim_events WHERE received_at IS NOT NULL)
+SELECT r.claim_id, r.received_at AT TIME ZONE 'UTC' AS received_at, r.enqueued_at AT TIME ZONE 'UTC' AS enqueued_at,
+       r.newer_versions
+FROM (SELECT v.*, (SELECT count(*) FROM v AS s WHERE s.claim_id = v.claim_id AND s.received_at > v.received_at
+                     AND s.enqueued_at < v.enqueued_at) AS newer_versions FROM v) AS r
+WHERE r.newer_versions > 0
+"""
+
+ADJUDICATION_TURNAROUND = _with("""
+, claims AS (
+  SELECT claim_id, min(received_at) AS first,
+         min(received_at) FILTER (status IN ('paid', 'denied')) AS decided,
+         max(received_at) FILTER (status = 'paid') > min(received_at) FILTER (status = 'denied') AS overturned
+  FROM claim_events WHERE received_at IS NOT NULL GROUP BY claim_id
+),
+timed AS (
+  SELECT l.payer_id, CAST(date_trunc('month', c.first AT TIME ZONE 'UTC') AS TIMESTAMP) AS received_month,
+         (epoch_us(c.decided) - epoch_us(c.first)) / 86400000000.0::DOUBLE AS days, c.overturned
+  FROM claims AS c JOIN latest AS l USING (claim_id)
+)
+SELECT payer_id, received_month, count(*), count(days), count(*) - count(days), count(*) FILTER (overturned),
+       quantile_disc(days, 0.5), quantile_disc(days, 0.9)
+FROM timed GROUP BY payer_id, received_month
+""")
+
+OPEN_QUARANTINE = """
+WITH r AS (
+  SELECT *, min(_silver_loaded_at) OVER (PARTITION BY claim_id) AS first_rejected_at FROM claim_rejects
+  QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY received_at DESC NULLS LAST, _silver_loaded_at DESC NULLS LAST,
+    payer_id DESC NULLS LAST, claim_amount DESC NULLS LAST) = 1
+),
+s AS (
+  SELECT claim_id, received_at, claim_amount FROM claim_current
+  QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY received_at DESC NULLS LAST, claim_amount DESC NULLS LAST) = 1
+)
+SELECT r.claim_id, r.payer_id, r.received_at AT TIME ZONE 'UTC', r.claim_amount, r._failure_reasons,
+       r.first_rejected_at AT TIME ZONE 'UTC', s.claim_amount
+FROM r LEFT JOIN s USING (claim_id)
+WHERE NOT coalesce(s.received_at > r.received_at OR (r.received_at IS NULL AND s.received_at IS NOT NULL), false)
+"""
+
+_CODES = "list_distinct(list_filter(list_transform({c}, lambda x: trim(x, ' ')), lambda x: x <> ''))"
+
+DENIALS_BY_PROCEDURE = """
+WITH c AS (
+  SELECT payer_id, claim_amount, coalesce(status = 'denied', false) AS denied, """ + _CODES.format(c="diagnosis_codes") + """ AS diagnoses,
+         unnest(""" + _CODES.format(c="procedure_codes") + """) AS procedure_code
+  FROM claim_current
+),
+d AS (
+  SELECT payer_id, procedure_code, diagnosis
+  FROM (SELECT payer_id, procedure_code, unnest(diagnoses) AS diagnosis FROM c WHERE denied) AS x
+  GROUP BY payer_id, procedure_code, diagnosis
+  QUALIFY row_number() OVER (PARTITION BY payer_id, procedure_code ORDER BY count(*) DESC, diagnosis) = 1
+)
+SELECT t.*, d.diagnosis
+FROM (SELECT payer_id, procedure_code, count(*) AS claims, sum(claim_amount), count(*) FILTER (denied),
+             count(*) FILTER (denied) / count(*) FROM c GROUP BY payer_id, procedure_code) AS t
+LEFT JOIN d ON d.payer_id IS NOT DISTINCT FROM t.payer_id AND d.procedure_code = t.procedure_code
+"""
+
+CLAIMS_DEVELOPMENT_TRIANGLE = """
+WITH bounds AS (
+  SELECT date_trunc('month', min(received_at AT TIME ZONE 'UTC')) AS a, date_trunc('month', max(received_at AT TIME ZONE 'UTC')) AS z
+  FROM claim_events
+),
+months AS (SELECT unnest(generate_series(a::TIMESTAMP, z::TIMESTAMP, INTERVAL 1 MONTH)) AS m FROM bounds),
+seen AS (
+  SELECT months.m, e.* FROM months JOIN claim_events AS e ON e.received_at AT TIME ZONE 'UTC' < months.m + INTERVAL 1 MONTH
+),
+""" + _LATEST.format(bronze="seen").replace("PARTITION BY claim_id", "PARTITION BY m, claim_id") + """,
+valid AS (
+  SELECT *, CAST(date_trunc('month', service_date AT TIME ZONE 'UTC') AS TIMESTAMP) AS claim_month FROM latest
+  WHERE len(""" + _REASONS + """) = 0
+)
+SELECT payer_id, claim_month, m, datediff('month', claim_month, m), count(*), sum(claim_amount),
+       coalesce(sum(claim_amount) FILTER (status = 'paid'), 0)
+FROM valid GROUP BY payer_id, claim_month, m
+"""
+
 QUERIES = {
     "normalize_claim_type": NORMALIZE_CLAIM_TYPE,
     "derive_service_calendar": DERIVE_SERVICE_CALENDAR,
@@ -462,6 +543,11 @@ QUERIES = {
     "dead_letter_share_by_hour": DEAD_LETTER_SHARE_BY_HOUR,
     "claim_arrival_lag": CLAIM_ARRIVAL_LAG,
     "provider_share_by_month": PROVIDER_SHARE_BY_MONTH,
+    "out_of_order_versions": OUT_OF_ORDER_VERSIONS,
+    "adjudication_turnaround": ADJUDICATION_TURNAROUND,
+    "open_quarantine": OPEN_QUARANTINE,
+    "denials_by_procedure": DENIALS_BY_PROCEDURE,
+    "claims_development_triangle": CLAIMS_DEVELOPMENT_TRIANGLE,
 }
 
 

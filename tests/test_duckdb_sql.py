@@ -38,6 +38,11 @@ QUERIES = {
     "dead_letter_share_by_hour": ingest.dead_letter_share_by_hour,
     "claim_arrival_lag": audit.claim_arrival_lag,
     "provider_share_by_month": audit.provider_share_by_month,
+    "out_of_order_versions": audit.out_of_order_versions,
+    "adjudication_turnaround": audit.adjudication_turnaround,
+    "open_quarantine": audit.open_quarantine,
+    "denials_by_procedure": audit.denials_by_procedure,
+    "claims_development_triangle": audit.claims_development_triangle,
 }
 
 
