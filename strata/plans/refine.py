@@ -339,6 +339,21 @@ def refine_incremental_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_silver(spark, silver_path)
 
 
+SCHEDULE = tuple(_dt.datetime(*day) for day in ((2024, 7, 1), (2024, 10, 1), (2025, 1, 1)))
+
+
+def refine_scheduled_runs(spark: SparkSession, base_dir: str, cuts: tuple[_dt.datetime, ...] = SCHEDULE) -> DataFrame:
+    """Silver after one refine run at each of the times in ``cuts`` and a last
+    one; each takes up only claims with events loaded since the run before."""
+    run_dir = new_run_dir(spark, "refine-scheduled")
+    bronze, mark = layers.load(spark, base_dir, "claim_events"), None
+    for number, cut in enumerate([*cuts, None]):
+        seen = bronze if cut is None else bronze.where(F.col("_ingested_at") < F.lit(cut).cast("timestamp"))
+        run_refine(spark, seen, f"{run_dir}/silver", f"{run_dir}/quarantine", f"{run_dir}/run{number}", ingested_after=mark)
+        mark = bronze_high_water_mark(seen) or mark
+    return read_silver(spark, f"{run_dir}/silver")
+
+
 def _changed_rows(first: DataFrame, second: DataFrame, ignore: str) -> DataFrame:
     cols = [c for c in second.columns if c != ignore]
     left = second.select(row_fingerprint(cols).alias("_fp"))
