@@ -4,7 +4,10 @@ Host labels often run words together.  A unigram model, counted over the words
 of all pages, splits them into the likeliest words (Viterbi).  A multinomial
 naive Bayes model then scores the words of host and path.  It learns from the
 URLs themselves: those that contain one of a few unwanted seed words teach what
-else such URLs say.  Host rules come first; the longest that fits decides.
+else such URLs say.  Both classes are smoothed towards the words' overall
+shares, so that common words say nothing where unwanted URLs are rare, and a
+table's size does not change the verdicts.  Host rules come first; the longest
+that fits decides.
 
 Edge cases: a NULL url, or one without ``://``, has an empty host and path and
 is allowed.  Repeated rows are judged each on their own.  NULL page texts add
@@ -26,8 +29,14 @@ from strata.llm.textbytes import BY_KIND, WORD, batches, tokens
 
 # Words that mark an unwanted URL when the model is trained.
 SEED_WORDS = ("adult", "ads", "bets", "casino", "gambling", "malware", "phishing", "poker", "porn", "spam", "viagra", "warez")
-# Sightings that a seed word starts with, as a word and in unwanted URLs.
-SEED_COUNT, SEED_SIGHTINGS = 1000, 10
+# Sightings that a seed word starts with when names are split.
+SEED_COUNT = 1000
+# Share of URLs taken to be unwanted before their words are read, and how much
+# likelier a seed word is in an unwanted URL than in another.
+UNWANTED_SHARE, SEED_RATIO = 0.05, 1000.0
+# Words of the overall mix that each class is smoothed with, as a share of all
+# words, and average sightings that every word starts with.
+SMOOTHING, FIRST_SIGHTINGS = 0.05, 5.0
 LONGEST_WORD = 24
 BINS = 1 << 16
 # A run of letters; longer runs are read in pieces of this length.
@@ -129,17 +138,25 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], id_col: str
     words = stage(segment(said.select("name").distinct(), word_counts(pages, text_col)), "url-words")
     used = stage(said.join(words, "name").select("row", F.explode("words").alias("word"))
                  .select("row", "word", _bin("word")), "url-tokens")
-    unwanted = used.groupBy("row").agg(F.max(F.col("word").isin(*SEED_WORDS)).alias("unwanted"))
-    seeds = (pages.sparkSession.createDataFrame([(w,) for w in SEED_WORDS], "word string")
-             .select(_bin("word"), F.explode(F.array_repeat(F.lit(True), SEED_SIGHTINGS)).alias("unwanted")))
-    per_bin = stage(used.join(unwanted, "row").select("bin", "unwanted").unionByName(seeds).groupBy("bin")
+    is_seed = F.col("word").isin(*SEED_WORDS)
+    unwanted = used.groupBy("row").agg(F.max(is_seed).alias("unwanted"))
+    # Seed words name the classes, so their odds are given and not learned.
+    per_bin = stage(used.where(~is_seed).join(unwanted, "row").groupBy("bin")
                     .agg(F.count_if("unwanted").alias("bad"), F.count_if(~F.col("unwanted")).alias("good")), "url-bins")
     sums = per_bin.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).first()
     bad, good = sums["bad"] or 0, sums["good"] or 0
-    odds = F.log((F.col("bad") + 0.1) / (bad + 0.1 * BINS)) - F.log((F.col("good") + 0.1) / (good + 0.1 * BINS))
-    prior = float(np.log((bad + 1) / (good + 1)))
-    scores = (used.join(F.broadcast(per_bin.select("bin", odds.alias("odds"))), "bin").groupBy("row")
-              .agg((F.sum("odds") + prior).alias("score"), F.collect_list("word").alias("words")))
+    share = bad / max(1, bad + good)
+    sightings = F.col("bad") + F.col("good") + FIRST_SIGHTINGS
+
+    def likelihood(count: str, of_all: float) -> Column:
+        """How much likelier a word is in a class than overall."""
+        return ((F.col(count) + FIRST_SIGHTINGS * of_all) / sightings + SMOOTHING) / (of_all + SMOOTHING)
+
+    odds = F.log(likelihood("bad", share)) - F.log(likelihood("good", 1 - share))
+    prior = float(np.log(UNWANTED_SHARE / (1 - UNWANTED_SHARE)))
+    word_odds = F.when(is_seed, float(np.log(SEED_RATIO))).otherwise(F.col("odds"))
+    scores = (used.join(F.broadcast(per_bin.select("bin", odds.alias("odds"))), "bin", "left").groupBy("row")
+              .agg((F.sum(word_odds) + prior).alias("score"), F.collect_list("word").alias("words")))
     rule, verdict = F.lit(None).cast("string"), F.when(F.col("score") > threshold, "block").otherwise("allow")
     for decision, name, start in sorted(rules, key=lambda r: len(r[1] + r[2])):
         fits = ((F.col("host") == name) | F.endswith("host", F.lit("." + name))) & F.startswith("path", F.lit(start))
