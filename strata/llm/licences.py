@@ -1,7 +1,7 @@
 """Licence recognition by sentence rules.
 
 A text is cut into sentences, each normalised (lower case, single spaces, no
-outer punctuation).  Known licence sentences map to identifiers; the text is
+comment marks or outer punctuation).  Known licence sentences map to identifiers; the text is
 then a sequence of identifiers, and ordered rules name the licence of each run
 that they match.  Earlier rules win, and an identifier serves one rule only.
 Sentences that speak of a licence but are not known are counted as unknown.
@@ -18,23 +18,63 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_NAMED = r"(?:this [\w ]+ is )?(?:released|licensed|distributed|available) under (?:the terms of )?(?:the |an? )?"
+_FREE = r"(?:this|[\w.+-]+) ?[\w ]* is free software[:;,] you can redistribute it and/or modify it under "
+# GNU licences by the start of their identifier: name, words before "public licence", versions.
+_GNU = {"agpl": ("AGPL", "affero general", ("3",)), "lgpl": ("LGPL", "(?:lesser|library) general", ("2.1", "2", "3")),
+        "gpl": ("GPL", "general", ("2", "3"))}
+# Creative Commons licences by their short names.
+_CC = {"by": "attribution", "by-sa": "attribution-sharealike", "by-nd": "attribution-noderivatives",
+       "by-nc": "attribution-noncommercial", "by-nc-sa": "attribution-noncommercial-sharealike",
+       "by-nc-nd": "attribution-noncommercial-noderivatives"}
+_CC_VERSIONS = ("4.0", "3.0", "2.5", "2.0")
+
+
+def _digits(version: str) -> str:
+    return version.removesuffix(".0").replace(".", "")
+
+
+def _gnu_sentences() -> dict[str, str]:
+    """Short statements and standard headers of every GNU licence and version."""
+    found = {}
+    for start, (_, words, versions) in _GNU.items():
+        name = rf"gnu {words} public licen[sc]e"
+        for version in versions:
+            number = version.replace(".", r"\.") + (r"(?:\.0)?" if "." not in version else "") + r"(?![.\d]*\d)"
+            found[f"{start}{_digits(version)}-name"] = rf"{_NAMED}{name},? (?:version |v)?{number}(?:,? or (?:\(at your option\) )?(?:any )?later(?: version)?)?"
+            found[f"{start}{_digits(version)}-free"] = (rf"{_FREE}(?:the terms of )?(?:version {number} of )the {name}.*"
+                                             rf"|{_FREE}(?:the terms of )?the {name}\b.*?\bversion {number}.*")
+        found[f"{start}-free"] = rf"{_FREE}(?:the terms of )?the {name}\b.*"
+    return found
+
+
 # Identifiers of known sentences, by a pattern for the whole normalised sentence.
 SENTENCES = {
     "mit-name": r"(?:this \w+ is )?(?:released|licensed|distributed|available) under the (?:terms of the )?mit licen[sc]e",
     "mit-grant": r"permission is hereby granted, free of charge, to any person obtaining a copy .*",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all .*",
     "mit-warranty": r"the software is provided \"as is\", without warranty of any kind.*",
-    "apache2-name": r"(?:this \w+ is )?(?:released|licensed) under the apache licen[sc]e,? version 2\.0(?: \(the \"license\"\))?",
+    "apache2-name": r"(?:(?:this \w+ is )?(?:released|licensed)|.{1,80} licenses this file to you) under the apache licen[sc]e,? version 2\.0(?: \(the \"license\"\))?",
     "apache2-use": r"you may not use this file except in compliance with the license",
     "apache2-copy": r"you may obtain a copy of the license at.*",
-    "gpl3-name": r"(?:this \w+ is )?(?:released|licensed) under the gnu general public licen[sc]e,? version 3(?:\.0)?",
-    "gpl2-name": r"(?:this \w+ is )?(?:released|licensed) under the gnu general public licen[sc]e,? version 2(?:\.0)?",
+    "apache2-warranty": r"unless required by applicable law or agreed to in writing, software distributed under the license is distributed on an .*",
+    "apache2-limits": r"see the license for the specific language governing permissions and limitations under the license",
+    **_gnu_sentences(),
     "gpl-free": r"this program is free software[:;] you can redistribute it and/or modify it under .*",
-    "gpl-warranty": r"this program is distributed in the hope that it will be useful, but without any warranty.*",
+    "gpl-warranty": r"this \w+ is distributed in the hope that it will be useful, but without any warranty.*",
+    "gnu-details": r"see the gnu (?:\w+ )?general public licen[sc]e for more details",
+    "gnu-copy": r"you should have received a copy of the gnu (?:\w+ )?general public licen[sc]e .*",
     "bsd-grant": r"redistribution and use in source and binary forms, with or without modification, are permitted .*",
-    "cc-by-nc4-name": r"(?:this \w+ is )?licensed under cc by-nc 4\.0",
-    "cc-by4-name": r"(?:this \w+ is )?licensed under cc by 4\.0",
-    "cc-by-sa4-name": r"(?:this \w+ is )?licensed under cc by-sa 4\.0",
+    "mpl2-name": r"this source code form is subject to the terms of the mozilla public licen[sc]e, v(?:\.|ersion) ?2\.0"
+                 rf"|{_NAMED}mozilla public licen[sc]e,? (?:v\.? ?|version )?2\.0",
+    "isc-grant": r"permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose with or without fee "
+                 r"is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-name": rf"{_NAMED}isc licen[sc]e",
+    **{f"cc-{short}{_digits(version)}-name":
+       rf"(?:this [\w ]+ is )?licensed under (?:(?:the |an? )?creative commons {words} {version}(?: \w+)?(?: licen[sc]e)?|(?:the )?cc {short} {version}(?: licen[sc]e)?)"
+       .replace(version, version.replace(".", r"\."))
+       for short, words in _CC.items() for version in _CC_VERSIONS},
+    "cc-copy": r"to view a copy of this licen[sc]e, visit .*",
     "cc0-name": r"(?:this \w+ is )?(?:released|dedicated) (?:under|to) (?:cc0|the public domain).*",
 }
 # Licences and the identifier sequences that state them, tried in this order.
@@ -44,19 +84,25 @@ RULES = (
     ("Apache-2.0", ("apache2-name", "apache2-use", "apache2-copy")),
     ("Apache-2.0", ("apache2-name",)),
     ("MIT", ("mit-name",)),
-    ("GPL-3.0", ("gpl3-name",)),
-    ("GPL-2.0", ("gpl2-name",)),
-    ("GPL", ("gpl-free", "gpl-warranty")),
-    ("GPL", ("gpl-free",)),
+    *((f"{name}-{version if '.' in version else version + '.0'}", (f"{start}{_digits(version)}-{form}",))
+      for start, (name, _, versions) in _GNU.items() for version in versions for form in ("name", "free")),
+    *((name, (f"{start}-free",)) for start, (name, _, _) in _GNU.items()),
     ("BSD", ("bsd-grant",)),
-    ("CC-BY-NC-4.0", ("cc-by-nc4-name",)),
-    ("CC-BY-SA-4.0", ("cc-by-sa4-name",)),
-    ("CC-BY-4.0", ("cc-by4-name",)),
+    ("MPL-2.0", ("mpl2-name",)),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-name",)),
+    *((f"CC-{short.upper()}-{version}", (f"cc-{short}{_digits(version)}-name",))
+      for short in _CC for version in _CC_VERSIONS),
     ("CC0-1.0", ("cc0-name",)),
 )
 
 _KNOWN = [(name, re.compile(pattern, re.S)) for name, pattern in SENTENCES.items()]
-_END = re.compile(r"(?<=[.!?])\s+|\n\s*\n|\n(?=[A-Z])")
+# Marks that start the lines of a comment.
+_COMMENT = re.compile(r"^[ \t]*(?:#+|//+|/?\*+/?|--|;+|%+)(?:[ \t]+|$)", re.M)
+# A new line with a capital starts a sentence, unless a licence's name runs on there.
+_END = re.compile(r"(?<=[.!?])(?<!\bv\.)\s+|(?<=;)\s+(?=you may not use this file)|\n\s*\n"
+                  r"|\n(?=[A-Z])(?!(?:GNU|Affero|Lesser|Library|General|Public|Licen[sc]e|Free Software|Software Foundation|Foundation|"
+                  r"Mozilla|Apache|MIT|Creative Commons|Commons|Attribution|International|Version)\b)")
 _HINT = re.compile(r"licen[sc]e|permission|software|redistribut|cc0|public domain|warranty")
 
 
@@ -66,7 +112,7 @@ def sentence_ids(text: str | None) -> tuple[list[str], int]:
     lowered = (text or "").lower()
     if not _HINT.search(lowered):
         return found, unknown
-    for sentence in _END.split(text):
+    for sentence in _END.split(_COMMENT.sub("", text)):
         sentence = sentence.lower()
         if _HINT.search(sentence):
             plain = " ".join(sentence.split()).strip(" .!?*#/;:")
