@@ -27,8 +27,17 @@ from pyspark.sql import functions as F
 from strata.llm.staging import stage
 from strata.llm.textbytes import BY_KIND, WORD, batches, tokens
 
-# Words that mark an unwanted URL when the model is trained.
-SEED_WORDS = ("adult", "ads", "bets", "casino", "gambling", "malware", "phishing", "poker", "porn", "spam", "viagra", "warez")
+# Words that mark an unwanted URL when the model is trained, by topic.  Words
+# with a common harmless use, such as "drugs" or "win", are left to the model.
+SEED_TOPICS = {
+    "adult": ("adult", "camgirls", "erotic", "escorts", "hentai", "milf", "nudes", "porn", "porno", "sexcam", "xxx"),
+    "advertising": ("ads", "adserver", "adservice", "advert", "advertising", "adverts", "adware", "doubleclick", "popunder", "popups"),
+    "drugs": ("cialis", "levitra", "oxycontin", "pills", "steroids", "tramadol", "valium", "viagra", "xanax"),
+    "gambling": ("baccarat", "bets", "betting", "blackjack", "bookmaker", "casino", "casinos", "gambling", "jackpot", "poker", "roulette", "slots"),
+    "malware": ("botnet", "cracks", "keygen", "keylogger", "malware", "phishing", "ransomware", "spyware", "warez"),
+    "spam": ("backlinks", "clickbait", "freebies", "giveaways", "spam", "spammer", "spammers"),
+}
+SEED_WORDS = tuple(word for words in SEED_TOPICS.values() for word in words)
 # Sightings that a seed word starts with when names are split.
 SEED_COUNT = 1000
 # Share of URLs taken to be unwanted before their words are read, and how much

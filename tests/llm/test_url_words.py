@@ -23,3 +23,13 @@ def test_words_beside_seed_words_are_learned(spark):
     known = [f"https://casino-jackpotto.example.com/en/{i}" for i in range(20)]
     got = verdicts(spark, ["https://jackpotto.example.com/en/1", *known] + [f"https://garden.example.com/en/{i}" for i in range(2000)])
     assert got == ["block"] * 21 + ["allow"] * 2000
+
+
+def test_each_topic_is_known_without_the_others(spark):
+    hosts = {"adult": "escorts-city", "advertising": "adserver-east", "drugs": "cheap-pills", "gambling": "roulettehall",
+             "malware": "keygen-store", "spam": "backlinks-shop"}
+    assert set(hosts) == set(url_filter.SEED_TOPICS)
+    ordinary = [f"https://river{i}.example.com/en/{i}" for i in range(200)]
+    for topic, got in zip(hosts, verdicts(spark, [f"http://www.{host}.example.com/fr/1" for host in hosts.values()] + ordinary)):
+        assert got == "block", topic
+    assert set(verdicts(spark, ordinary)) == {"allow"}
