@@ -42,13 +42,17 @@ class Rule:
         return f"{self.kind}/{self.version}"
 
 
+_KEY_LINE = r"-----{} [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
 BASE_RULES = (
     Rule("assign", r"[A-Za-z0-9+/_.=-]+", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 RULES = BASE_RULES + (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?"),
+    # Up to the END line, header lines included; without one, as far as headers and key data go.
+    Rule("private_key", _KEY_LINE.format("BEGIN") + r"(?:(?:[^-]|-(?!----))*+" + _KEY_LINE.format("END")
+         + r"|(?:\s*+[A-Za-z][A-Za-z-]*+:\x20[^\n]*+\n)*+[A-Za-z0-9+/=\s]*+)", version=2),
+    Rule("named_key", r"[A-Za-z0-9+/_.=-]+", r"""(?i:(?:secret|access|account|private|signing|encryption)[_-]?(?:access[_-]?)?key)["']?\x20*[:=]\x20*["']?""", 6),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("code_host", r"gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
