@@ -4,9 +4,10 @@ The filter holds words and word pairs with their counts, quantised to a
 logarithmic scale: an n-gram of level q is entered q times, once per level, and
 a lookup probes level after level until one is missing.  Counts cover every
 training text.  The filter is built in slices, each by one task from the n-grams
-that hash there, and its size follows the number of training tokens up to
-``MOST_BYTES``; beyond that it holds every n-gram still, with more false
-positives.  A pair's probability is its count smoothed towards the word's own
+that hash there, and its size follows the number of training tokens.  Workers
+get at most ``MOST_BYTES`` of it at once: a larger filter is read in groups of
+slices, each in a pass of its own that notes the levels of the n-grams found
+there, and documents are scored once all their levels are known.  A pair's probability is its count smoothed towards the word's own
 frequency.
 
 Next to it stands the exact add-one unigram score.  The most frequent words'
@@ -34,7 +35,9 @@ from strata.llm.textbytes import BY_SPACE, batches, scramble, tokens
 END = np.uint64(0xD6E8FEB86659FD93)
 FREQUENT_WORDS = 1 << 17
 SLICE_BITS = 20
-BITS_PER_TOKEN, PROBES, MOST_BYTES = 10, 5, 512 << 20
+BITS_PER_TOKEN, PROBES = 10, 5
+# Filter bytes that are sent to every worker at once.
+MOST_BYTES = 512 << 20
 # Counts grow by this factor from one level to the next.
 STEP = 1.5
 LEVELS = 64
@@ -124,11 +127,11 @@ def _build(frame: pd.DataFrame) -> pd.DataFrame:
                          "words": [words[0].view(np.int64)], "counts": [words[1]]})
 
 
-def _lookup(bits: np.ndarray, hashes: np.ndarray, slices: int) -> np.ndarray:
-    """Approximate counts: the middle of the highest level that was entered."""
+def _levels(bits: np.ndarray, hashes: np.ndarray, slices: int, first: int = 0) -> np.ndarray:
+    """The highest level that was entered of each n-gram; ``bits`` begin with slice ``first``."""
     values, back = np.unique(hashes, return_inverse=True)
     level, at = np.zeros(len(values), dtype=np.int64), np.arange(len(values))
-    start = _slice_of(values, slices) << SLICE_BITS
+    start = (_slice_of(values, slices) - first) << SLICE_BITS
     for q in range(1, LEVELS):
         present = np.ones(len(at), dtype=bool)
         for position in _positions(values[at], q):
@@ -138,9 +141,65 @@ def _lookup(bits: np.ndarray, hashes: np.ndarray, slices: int) -> np.ndarray:
         if not len(at):
             break
         level[at] = q
+    return level[back]
+
+
+def _middle(level: np.ndarray) -> np.ndarray:
+    """The count that a level stands for: the middle of those that reach it."""
     low = np.ceil(STEP ** np.maximum(0, level - 1) - 1e-9)
     high = np.maximum(low, np.ceil(STEP ** level - 1e-9) - 1)
-    return np.where(level > 0, np.sqrt(low * high), 0.0)[back]
+    return np.where(level > 0, np.sqrt(low * high), 0.0)
+
+
+def _lookup(bits: np.ndarray, hashes: np.ndarray, slices: int) -> np.ndarray:
+    """Approximate counts."""
+    return _middle(_levels(bits, hashes, slices))
+
+
+def _filter_group(built: DataFrame, first: int, size: int) -> np.ndarray:
+    """The bits of ``size`` slices from ``first`` on."""
+    bits = np.zeros((size, 1 << (SLICE_BITS - 3)), dtype=np.uint8)
+    for row in built.where(F.col("slice").between(first, first + size - 1)).select("slice", "bits").toLocalIterator():
+        bits[row["slice"] - first] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return bits.reshape(-1)
+
+
+def _with_levels(docs: DataFrame, built: DataFrame, slices: int, group: int) -> DataFrame:
+    """``docs`` with ``levels``: for each group of slices, those of a document's words and pairs found there, in order.
+
+    Only one group is with the workers at a time.
+    """
+    spark = docs.sparkSession
+    docs = stage(docs.withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+    passes = None
+    for first in range(0, slices, group):
+        part = spark.sparkContext.broadcast(_filter_group(built, first, min(group, slices - first)))
+
+        def find(frames, part=part, first=first):
+            for frame in frames:
+                for start, some in batches(frame["text"]):
+                    hashes, doc = _token_stream(some)
+                    found = {"row": frame["row"].iloc[start:start + len(some)].array, "first": first}
+                    for name, grams in (("words", hashes), ("pairs", _pairs(hashes, doc))):
+                        here = _slice_of(grams, slices) // group == first // group
+                        level = _levels(part.value, grams[here], slices, first).astype(np.uint8)
+                        cuts = np.cumsum(np.bincount(doc[here], minlength=len(some)))[:-1]
+                        found[name] = [piece.tobytes() for piece in np.split(level, cuts)]
+                    yield pd.DataFrame(found)
+
+        found = stage(docs.select("row", "text").mapInPandas(find, "row long, first long, words binary, pairs binary"), "levels")
+        part.destroy()
+        passes = found if passes is None else passes.unionByName(found)
+    levels = passes.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("first", "words", "pairs"))).alias("levels"))
+    return docs.join(levels, "row").drop("row")
+
+
+def _gathered(levels: pd.Series, name: str, grams: np.ndarray, slices: int, group: int) -> np.ndarray:
+    """Levels of all n-grams of some documents, from those of each group of slices."""
+    level, at = np.zeros(len(grams), dtype=np.int64), _slice_of(grams, slices) // group
+    for k in range(-(-slices // group)):
+        level[at == k] = np.frombuffer(b"".join(own[k][name] for own in levels), dtype=np.uint8)
+    return level
 
 
 def score_documents(docs: DataFrame, trains: Column, id_col: str = "doc_id") -> DataFrame:
@@ -152,19 +211,20 @@ def score_documents(docs: DataFrame, trains: Column, id_col: str = "doc_id") ->
     docs = docs.select(F.col(id_col).alias("id"), "text", F.coalesce(trains, F.lit(False)).alias("trains"))
     learned = docs.where("trains")
     total = learned.agg(F.coalesce(F.sum(word_count("text") + 1), F.lit(0))).first()[0]
-    size = min(max(1, total) * BITS_PER_TOKEN, MOST_BYTES * 8)
-    slices = math.ceil(size / (1 << SLICE_BITS))
+    slices = math.ceil(max(1, total) * BITS_PER_TOKEN / (1 << SLICE_BITS))
+    group = max(1, MOST_BYTES * 8 >> SLICE_BITS)
     built = stage(count_ngrams(learned, slices).groupBy("slice")
                   .applyInPandas(_build, "slice long, bits binary, words array<long>, counts array<long>"), "ngram-slices")
-    bits = np.zeros((slices, 1 << (SLICE_BITS - 3)), dtype=np.uint8)
-    for row in built.select("slice", "bits").toLocalIterator():
-        bits[row["slice"]] = np.frombuffer(row["bits"], dtype=np.uint8)
     words = built.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).select("w.words", "w.counts")
     distinct = words.count()
     top = words.orderBy(F.desc("counts"), "words").limit(FREQUENT_WORDS).toPandas().sort_values("words")
-    model = spark.sparkContext.broadcast((bits.reshape(-1), top["words"].to_numpy(dtype=np.int64),
+    in_passes = slices > group
+    if in_passes:
+        docs = _with_levels(docs, built, slices, group)
+    filled = None if in_passes else _filter_group(built, 0, slices)
+    model = spark.sparkContext.broadcast((filled, top["words"].to_numpy(dtype=np.int64),
                                           top["counts"].to_numpy(dtype=np.int64)))
-    del bits
+    del filled
     space = math.log10(total + distinct + 1)
 
     def score(frames):
@@ -176,10 +236,16 @@ def score_documents(docs: DataFrame, trains: Column, id_col: str = "doc_id") ->
                 at = np.minimum(np.searchsorted(frequent, signed), max(0, len(frequent) - 1))
                 hit = frequent[at] == signed if len(frequent) else np.zeros(len(signed), dtype=bool)
                 exact = np.where(hit, counts[at] if len(frequent) else 0, 0)
-                own = _lookup(filled, hashes, slices)
-                context = np.where(np.diff(doc, prepend=-1) > 0, _lookup(filled, np.array([END]), slices)[0],
-                                   np.roll(own, 1))
-                both = np.minimum(_lookup(filled, _pairs(hashes, doc), slices), np.minimum(own, context))
+                pairs = _pairs(hashes, doc)
+                if in_passes:
+                    levels = frame["levels"].iloc[first:first + n]
+                    own, both = (_middle(_gathered(levels, name, grams, slices, group))
+                                 for name, grams in (("words", hashes), ("pairs", pairs)))
+                else:
+                    own, both = _lookup(filled, hashes, slices), _lookup(filled, pairs, slices)
+                # Every document ends with an end token, which is also what the next one's first word follows.
+                context = np.roll(own, 1)
+                both = np.minimum(both, np.minimum(own, context))
                 smoothed = (both + PRIOR * (own + 1) / (total + distinct + 1)) / (context + PRIOR)
                 rare = signed[~hit]
                 cuts = np.cumsum(np.bincount(doc[~hit], minlength=n))[:-1]
