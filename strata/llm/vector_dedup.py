@@ -4,8 +4,9 @@ Every tree splits the vectors again and again by random hyperplanes through
 their mean.  Vectors close to a hyperplane go to both sides, so that a close
 pair is seldom parted, and further trees make up for those that are.  Larger
 tables need deeper trees, and get more of them, so that the share of pairs that
-no tree keeps together stays the same.  Vectors are compared within leaves, in double precision, so every reported link is
-real.  A pair that shares several leaves counts in the first of them only.
+no tree keeps together stays the same.  So do tables in which a large group lies
+close to the mean.  Vectors are compared within leaves, in double precision, so
+every reported link is real.  A pair that shares several leaves counts in the first of them only.
 
 Edge cases: NULL, empty and all-zero vectors, and vectors with NULL, NaN or
 infinite components, link with nothing and are components of their own.
@@ -31,14 +32,21 @@ LEAF_ROWS = 1000
 SPILL, CHILD_SHARE = 0.1, 0.54
 # Share of the pairs just at the threshold that may be parted in every tree.
 MISSED = 0.0005
+# Share of the vectors that may lie closer to the centre than trees are planned for.
+CLOSER = 0.001
 
 
-def _trees(threshold: float, centre: np.ndarray, depth: int) -> int:
-    """How many trees of a depth part at most ``MISSED`` of the pairs at the threshold."""
+def _trees(threshold: float, centre: np.ndarray, depth: int, nearest: float) -> int:
+    """How many trees of a depth part at most ``MISSED`` of the pairs at the threshold.
+
+    ``nearest`` is how close to the centre vectors come: a large group pulls the
+    centre towards itself, and hyperplanes then cut its pairs more often.
+    """
     spread = math.sqrt(max(1e-6, 1 - centre @ centre))
+    reach = max(1e-3, min(spread, nearest))
     # Half a pair's distance, along a random line; no more than that of any two vectors.
-    half = min(math.sqrt(max(1e-12, 1 - threshold) / 2), spread / math.sqrt(2))
-    middle = math.sqrt(max(spread ** 2 - half ** 2, 1e-6))
+    half = min(math.sqrt(max(1e-12, 1 - threshold) / 2), reach / math.sqrt(2))
+    middle = math.sqrt(max(reach ** 2 - half ** 2, 1e-6))
     # A split parts a pair if its middle lies at x and its halves reach over the band on both sides.
     at = np.linspace(0, 6 * middle, 2000)
     beyond = np.array([math.erfc((SPILL * spread + x) / half / math.sqrt(2)) for x in at])
@@ -92,17 +100,27 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_
     means = (classes.select(F.size("vector").alias("size"), length.alias("length"), F.posexplode("vector"))
              .groupBy("size", "pos").agg(F.avg(F.col("col") / F.col("length")).alias("mean"), F.count("*").alias("rows"))
              .orderBy("size", "pos").toPandas())
-    forests = {}  # by vector size: centre, trees and their depth
-    for size, part in means.groupby("size"):
-        centre = part["mean"].to_numpy()
-        depth = max(0, math.ceil(math.log(part["rows"].iat[0] / LEAF_ROWS) / -math.log(CHILD_SHARE)))
-        forests[size] = centre, _trees(threshold, centre, depth), depth
+    centres = {size: part["mean"].to_numpy() for size, part in means.groupby("size")}
 
     def units_of(vectors: pd.Series) -> np.ndarray:
         raw = np.stack(vectors.to_numpy()).astype(np.float64)
         raw /= np.abs(raw).max(axis=1, keepdims=True)
         return raw / np.linalg.norm(raw, axis=1, keepdims=True)
 
+    def distances(frames):
+        for frame in frames:
+            for size, part in frame.groupby(frame["vector"].map(len)):
+                for start in range(0, len(part), 2000):
+                    apart = np.linalg.norm(units_of(part["vector"].iloc[start:start + 2000]) - centres[size], axis=1)
+                    yield pd.DataFrame({"size": size, "distance": apart})
+
+    nearest = {r["size"]: r["nearest"] for r in classes.select("vector").mapInPandas(distances, "size int, distance double")
+               .groupBy("size").agg(F.percentile_approx("distance", CLOSER).alias("nearest")).collect()}
+    forests = {}  # by vector size: centre, trees and their depth
+    for size, part in means.groupby("size"):
+        depth = max(0, math.ceil(math.log(part["rows"].iat[0] / LEAF_ROWS) / -math.log(CHILD_SHARE)))
+        forests[size] = centres[size], _trees(threshold, centres[size], depth, nearest[size]), depth
+
     def place(frames):
         for frame in frames:
             for size, part in frame.groupby(frame["vector"].map(len)):
