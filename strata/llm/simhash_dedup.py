@@ -111,10 +111,11 @@ def close_pairs(prints: DataFrame, max_bits: int, blocks: int = 3) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, shingle: int, max_bits: int, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """One row per document: id, body (hash of the text), fp and component.
+    """One row per document: id, body (hash of the text), fp, root and component.
 
     ``component`` is the smallest document id that links of at most
-    ``max_bits`` differing bits reach, the document's own included.
+    ``max_bits`` differing bits reach, the document's own included.  ``root`` is
+    the group's smallest fingerprint, which tells groups apart whatever their ids.
     """
     marked = stage(docs.select(F.col(id_col), F.xxhash64(text_col).alias("body"),
                                fingerprint(text_col, shingle).alias("fp")), "fingerprints")
@@ -122,19 +123,15 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int, id_col: str =
     roots = components(close_pairs(classes.select("fp"), max_bits))
     rooted = classes.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component"))
-    return marked.join(rooted.join(smallest, "root").select("fp", "component"), "fp")
+    return marked.join(rooted.join(smallest, "root").select("fp", "root", "component"), "fp")
 
 
 def without_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: its smallest id.
-
-    Rows without a doc_id can't be told apart by it, so they all stay.
-    """
+    """``docs`` with one document of each near-duplicate group: its smallest id, a NULL id last."""
     columns = docs.columns
-    marked = near_duplicates(docs, shingle, max_bits)
-    kept = (marked.where("doc_id = component").groupBy("component").agg(F.min("body").alias("_body"))
-            .withColumnRenamed("component", "_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "body")).alias("first")
+    kept = (near_duplicates(docs, shingle, max_bits).groupBy("root").agg(first)
+            .select(F.col("first.doc_id").alias("_id"), F.col("first.body").alias("_kept")))
     bodies = docs.withColumn("_body", F.xxhash64("text"))
-    stay = (bodies.join(kept, (bodies["doc_id"] == kept["_id"]) & (bodies["_body"] == kept["_body"]), "left_semi")
-            .dropDuplicates(["doc_id", "_body"]))
-    return stay.unionByName(bodies.where("doc_id IS NULL")).select(*columns)
+    return (bodies.join(kept, bodies["doc_id"].eqNullSafe(kept["_id"]) & (bodies["_body"] == kept["_kept"]), "left_semi")
+            .dropDuplicates(["doc_id", "_body"]).select(*columns))
