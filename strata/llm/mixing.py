@@ -4,7 +4,9 @@ Every source is a queue that the mix serves in proportion to its weight.  A
 document's virtual finish time is its source's words up to and including it,
 in shuffled order, divided by the source's weight.  Sorting all documents by
 finish time interleaves the sources at the wanted rates, and cutting that
-order where the word budget is used up gives each source its share.  A source
+order where the word budget is used up gives each source its share.  The time of
+the cut follows from the sources' total words, so documents are compared with it
+and not sorted; the result is the same up to rounding to whole documents.  A source
 with too few words is replayed, up to ``max_repeats`` times; what it still
 can't fill goes to the others by weight, because they go on being served until
 the budget ends.
