@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import language_model, licences, mixing, packing, quality_classifier, quality_rules, secrets
-from strata.llm import simhash_dedup, url_filter, vector_dedup
+from strata.llm import language_model, licences, line_dedup, mixing, packing, quality_classifier, quality_rules, secrets
+from strata.llm import simhash_dedup, source_divergence, url_filter, vector_codes, vector_dedup
 from strata.llm.staging import read_table, stage
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -102,3 +102,25 @@ def language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = language_model.score_documents(read_table(spark, base_dir, "documents"), _fold(7) != 2)
     return scored.select("doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def vector_code_book(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vector's code, its error, and the error of all vectors of its label."""
+    coded, books = vector_codes.encode(read_table(spark, base_dir, "embeddings"))
+    coded = stage(coded, "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
+
+
+def source_differences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set a source apart."""
+    return source_divergence.audit(read_table(spark, base_dir, "documents"), least_documents=30, top_terms=50)
+
+
+def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's number of lines, how many of them other documents repeat, and a digest of the rest."""
+    docs = read_table(spark, base_dir, "documents")
+    index = line_dedup.build_index(docs, least_documents=10, least_chars=1)
+    return line_dedup.drop_repeated_lines(docs, index).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
