@@ -69,8 +69,7 @@ def test_classifier_tells_held_out_junk_from_prose(spark):
     assert {r[0] for r in docs.select(quality_classifier.score(docs, none)).collect()} == {0.5}
 
 
-def test_language_model_matches_exact_counts(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 10)
+def test_language_model_matches_exact_counts(spark):
     docs = documents(spark)
     trains = F.col("doc_id") % 3 != 0
     said = lambda text: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) + [None]
@@ -90,15 +89,14 @@ def test_language_model_matches_exact_counts(spark, monkeypatch):
     assert language_model.score_documents(empty_documents(spark), trains).count() == 0
 
 
-def test_filter_counts_are_close(monkeypatch):
+def test_filter_counts_are_close():
     rng = np.random.default_rng(1)
     hashes, counts = rng.integers(0, 2**64, 20_000, dtype=np.uint64), rng.zipf(1.6, 20_000).clip(max=100_000)
-    import pandas as pd
-    frame = pd.DataFrame({"slice": [0], "pairs": [True], "hashes": [hashes.tobytes()], "counts": [counts.astype(np.uint32).tobytes()]})
-    bits = np.frombuffer(language_model._build(frame)["bits"][0], dtype=np.uint8)
-    found = language_model._lookup(bits, hashes, 1)
+    bits = np.zeros(1 << language_model.SLICE_BITS, dtype=bool)
+    language_model.enter(bits, hashes, counts)
+    found = language_model.middle(language_model.look_up(bits, hashes))
     assert (np.abs(np.log(found / counts)) < np.log(1.5) + 1e-9).mean() > 0.99
-    assert (language_model._lookup(bits, rng.integers(0, 2**64, 20_000, dtype=np.uint64), 1) > 0).mean() < 0.05
+    assert (language_model.look_up(bits, rng.integers(0, 2**64, 20_000, dtype=np.uint64)) > 0).mean() < 0.05
 
 
 def test_urls_follow_rules_then_words(spark):
