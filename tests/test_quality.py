@@ -1,8 +1,11 @@
 """Quality rules, suites and the gate."""
 
+from collections import Counter
+
 import pytest
 
 from strata.operators import quality as Q
+from strata.operators.sampling import capped_sample
 from strata.plans import quality
 from tests.conftest import scale_dir
 
@@ -108,3 +111,18 @@ def test_checks_see_the_columns_that_files_have(spark, tmp_path):
     rules = {r.column_name: r for r in quality.silver_rule_results(spark, str(tmp_path)).collect()}
     assert not rules["claim_month"].success
     assert rules["diagnosis_codes"].examined is None and not rules["diagnosis_codes"].success
+
+
+def test_copies_are_sampled_one_by_one_and_repeatably(spark):
+    rows = [(i % 500, "x", None) for i in range(5000)]
+    df = spark.createDataFrame(rows, "n int, t string, empty double")
+    drawn = []
+    for parts in (1, 7):
+        sample, fraction = capped_sample(df.repartition(parts), cap=1500, seed=3)
+        drawn.append(sorted(tuple(r) for r in sample.collect()))
+    assert fraction == 0.3 and drawn[0] == drawn[1]
+    assert abs(len(drawn[0]) - 1500) < 5 * (5000 * 0.3 * 0.7) ** 0.5
+    kept = Counter(n for n, *_ in drawn[0])
+    # Ten copies each: with draws of their own, next to no value keeps none or all, and counts vary as in ten coin tosses.
+    variance = sum((kept[n] - 3) ** 2 for n in range(500)) / 500
+    assert max(kept.values()) < 10 and 1.5 < variance < 2.8

@@ -1,6 +1,7 @@
 """Row transforms: category, code lists, calendar, validation, latest version."""
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -16,16 +17,12 @@ def categories(spark, values):
     return [r.claim_type for r in cleanse.normalize_claim_type(df).collect()]
 
 
-def test_lower_case_type_is_upper_cased(spark):
-    assert categories(spark, ["medical"]) == ["MEDICAL"]
-
-
-def test_unknown_type_becomes_other(spark):
-    assert categories(spark, ["radiology"]) == ["OTHER"]
-
-
-def test_padded_type_is_trimmed(spark):
-    assert categories(spark, ["  pharmacy  "]) == ["PHARMACY"]
+def test_only_known_names_in_any_case_and_spacing_are_categories(spark):
+    rng = random.Random(1)
+    known = ["medical", "pharmacy", "dental", "vision", "behavioral"]
+    words = [rng.choice([*known, "lab", "", "den tal"]) for _ in range(200)]
+    spelled = [" " * rng.randrange(3) + "".join(rng.choice([c, c.upper()]) for c in w) + " " * rng.randrange(3) for w in words]
+    assert categories(spark, spelled) == [w.upper() if w in known else "OTHER" for w in words]
 
 
 def test_null_empty_and_tab_padded_types_are_other(spark):
@@ -42,17 +39,11 @@ def codes(spark, values):
     return [r.diagnosis_codes for r in cleanse.split_code_lists(df).collect()]
 
 
-def test_pipe_delimited_codes_are_split(spark):
-    dx = codes(spark, ["E11.9|I10|M54.5"])[0]
-    assert dx == ["E11.9", "I10", "M54.5"]
-
-
-def test_null_codes_stay_null(spark):
-    assert codes(spark, [None]) == [None]
-
-
-def test_repeated_codes_are_removed_in_first_seen_order(spark):
-    assert codes(spark, ["I10|I10|M54.5"]) == [["I10", "M54.5"]]
+def test_each_code_is_listed_once_where_it_first_stood(spark):
+    rng = random.Random(2)
+    lists = [[rng.choice("A1 B2 C3 D4 e".split()) for _ in range(rng.randrange(1, 12))] for _ in range(100)]
+    got = codes(spark, ["|".join(own) for own in lists] + [None])
+    assert got == [list(dict.fromkeys(own)) for own in lists] + [None]
 
 
 @pytest.mark.parametrize("raw, expected", [
@@ -82,24 +73,16 @@ def reasons(spark, rows):
     return [r._failure_reasons for r in checked.collect()]
 
 
-def test_null_claim_id_is_quarantined(spark):
-    rows = [event(claim_id=None, claim_amount=61.5), event(claim_id="CLM-77", member_id="MBR-8", claim_amount=88.25)]
+def test_rows_are_valid_or_quarantined_by_their_reasons(spark):
+    rng = random.Random(3)
+    some = lambda value, odds=0.8: value if rng.random() < odds else None
+    rows = [event(claim_id=some(f"c{i}"), member_id=some("m"), payer_id=some("p"), status=some("paid"), provider_npi=some("n", 0.5),
+                  claim_amount=rng.choice([5.0, 5.0, -5.0, 2e7])) for i in range(200)]
     checked = validate.with_failure_reasons(bronze(spark, rows))
-    assert validate.valid_rows(checked).count() == 1
-    assert validate.quarantined_rows(checked).count() == 1
-
-
-def test_negative_amount_is_quarantined(spark):
-    checked = validate.with_failure_reasons(bronze(spark, [event(claim_id="CLM-78", claim_amount=-0.01)]))
-    assert validate.valid_rows(checked).count() == 0
-    assert validate.quarantined_rows(checked).count() == 1
-
-
-def test_valid_row_passes(spark):
-    rows = [event(claim_id="CLM-79", claim_amount=1240.1, diagnosis_codes="I10", procedure_codes="80053")]
-    checked = validate.with_failure_reasons(bronze(spark, rows))
-    assert validate.valid_rows(checked).count() == 1
-    assert validate.quarantined_rows(checked).count() == 0
+    bad = [None in (r[0], r[1], r[2], r[10]) or not 0 < r[5] <= 10_000_000 for r in rows]
+    assert [bool(r._failure_reasons) for r in checked.collect()] == bad
+    assert validate.quarantined_rows(checked).count() == sum(bad)
+    assert validate.valid_rows(checked).count() == len(bad) - sum(bad)
 
 
 @pytest.mark.parametrize("amount, expected", [
@@ -131,16 +114,14 @@ def latest(spark, rows):
     return latest_per_key(bronze(spark, rows), ["claim_id"], version_sort()).collect()
 
 
-def test_latest_version_wins(spark):
-    rows = [event(claim_id="CLM-31", claim_amount=73.4, received_at=DAY.replace(hour=3)),
-            event(claim_id="CLM-31", claim_amount=70.9, received_at=DAY.replace(hour=17), status="adjusted")]
-    out = latest(spark, rows)
-    assert len(out) == 1 and out[0].claim_amount == 70.9
-
-
-def test_distinct_claims_survive(spark):
-    rows = [event(claim_id="CLM-41"), event(claim_id="CLM-42", member_id="MBR-8", claim_type="PHARMACY")]
-    assert len(latest(spark, rows)) == 2
+def test_every_claim_keeps_the_version_that_no_other_is_newer_than(spark):
+    rng = random.Random(4)
+    rows = [event(claim_id=f"c{rng.randrange(40)}", claim_amount=float(i), received_at=DAY + dt.timedelta(minutes=rng.randrange(10**6)))
+            for i in range(300)]
+    newest = {}
+    for r in sorted(rows, key=lambda r: r[7]):
+        newest[r[0]] = r[7]
+    assert {r.claim_id: r.received_at for r in latest(spark, rows)} == newest
 
 
 def test_tie_on_time_goes_to_greater_amount(spark):
