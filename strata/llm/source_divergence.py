@@ -29,7 +29,7 @@ from strata.llm.staging import stage
 # Terms of lower-cased UTF-8: runs of letters a to z and of all characters beyond ASCII.
 TERM = re.compile(rb"[a-z\x80-\xff]+")
 SCALE, SMOOTHING = 10**9, 5
-SOURCE_BLOCK, TERM_BLOCK = 64, 1 << 14
+SOURCE_BLOCK, TERM_BLOCK = 64, 1 << 11
 # Different terms that a task counts before it hands them on.
 _HELD_TERMS = 300_000
 
