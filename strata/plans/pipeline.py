@@ -17,7 +17,7 @@ from strata.operators import quality as Q
 from strata.plans import publish, refine
 from strata.plans.ingest import IngestPaths, IngestSettings, run_ingest
 from strata.session import new_run_dir
-from strata.sources import landing, layers
+from strata.sources import landing, layers, tables
 from strata.streaming import ingest as stream
 
 log = logging.getLogger(__name__)
@@ -77,21 +77,26 @@ def full_refresh(spark: SparkSession, layout: ClaimsLayout, ingest_paths: Ingest
     return outcome
 
 
-def refine_and_publish_changes(spark: SparkSession, bronze: DataFrame, layout: ClaimsLayout,
-                               ingested_after=None, run_dir: str | None = None):
-    """Refine Bronze rows loaded after ``ingested_after`` into Silver, then
-    recompute Gold only for the claim months whose Silver partitions changed
-    (old and new months of moved claims).  On the first run, when Silver is
-    created, all of Gold is built."""
-    run_dir = run_dir or new_run_dir(spark, "incremental")
-    outcome = refine.run_refine(spark, bronze, layout.silver, layout.quarantine, f"{run_dir}/refine",
-                                ingested_after=ingested_after)
-    silver = refine.read_silver(spark, layout.silver)
-    if outcome.touched_months is None:
-        publish.publish_gold(spark, silver, layout.gold)
-    elif outcome.touched_months:
-        publish.publish_gold(spark, silver, layout.gold, months=outcome.touched_months)
-    return outcome
+def refine_and_publish_changes(spark: SparkSession, layout: ClaimsLayout, checkpoint: str,
+                               run_dir: str | None = None) -> list[str] | None:
+    """Refine the claims with new Bronze events, then recompute Gold for the claim
+    months whose Silver partitions changed (old and new months of moved claims).
+
+    Which changes were published is remembered beside Gold, so a run that stopped
+    between the two steps is made good by the next.  Returns the months published;
+    ``None`` for the first run, which builds all of Gold."""
+    run_dir, published = run_dir or new_run_dir(spark, "incremental"), f"{layout.gold}_published"
+    refine.refine_new_events(spark, layout.bronze, layout.silver, layout.quarantine, checkpoint, f"{run_dir}/refine")
+    changes, months = refine.swaps(spark, layout.silver).where("NOT done"), None
+    if tables.path_exists(spark, published):
+        changes = changes.join(spark.read.schema("staged string").parquet(published), "staged", "left_anti")
+        touched = changes.select(F.explode("partitions").alias("part")).select(F.col("part")["claim_month"].alias("month"))
+        months = [r.month for r in touched.where("month IS NOT NULL").distinct().orderBy("month").collect()]
+    done = [(r.staged,) for r in changes.select("staged").collect()]
+    if months is None or months:
+        publish.publish_gold(spark, refine.read_silver(spark, layout.silver), layout.gold, months=months)
+        tables.append_rows(spark.createDataFrame(done, "staged string").coalesce(1), published)
+    return months
 
 
 def claims_full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:

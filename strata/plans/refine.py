@@ -11,8 +11,9 @@ Order of work, per run:
 4. Create Silver when it does not exist; otherwise merge: newer versions
    replace stored rows, and only partitions that gain or lose a row are
    rebuilt, staged, and swapped in with dynamic partition overwrite.
-   Partitions left without rows are cleared.  A swap log beside the table
-   names the staged rows until the swap is done.
+   Partitions left without rows are cleared.  An index beside the table tells
+   which partition holds a claim; changed parts of it are swapped in together
+   with the rows.  A swap log names the staged rows until the swap is done.
 5. Append rejects the quarantine does not already hold.
 
 One writer at a time is assumed; the tables are plain Parquet without a
@@ -27,6 +28,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -38,7 +40,7 @@ from strata.functions import row_fingerprint, version_sort
 from strata.operators import cleanse, history, upsert, validate
 from strata.operators.latest import latest_per_key
 from strata.session import new_run_dir, require_utc
-from strata.sources import layers
+from strata.sources import claim_index, layers
 from strata.sources import tables as T
 
 log = logging.getLogger(__name__)
@@ -74,9 +76,9 @@ class RefineOutcome:
     created_silver: bool
     appended_rejects: int
     cleared_partitions: int
-    touched_months: list[str] | None = None
-    """Claim months whose Silver partitions gained or lost rows (old and new
-    months of moved claims); ``None`` when Silver was created."""
+    touched: list[dict] | None = None
+    """Silver partitions that gained or lost rows (old and new ones of moved
+    claims); ``None`` when Silver was created."""
 
 
 def append_new_rejects(spark: SparkSession, rejects: DataFrame, quarantine_path: str, run_dir: str) -> int:
@@ -111,70 +113,85 @@ def _log_swap(spark: SparkSession, silver_path: str, staged: str, partitions: li
     T.append_rows(record.coalesce(1), _swap_log(silver_path))
 
 
+def swaps(spark: SparkSession, silver_path: str) -> DataFrame:
+    """All swaps so far, by ``staged`` folder, with the ``partitions`` they replaced."""
+    if not T.path_exists(spark, _swap_log(silver_path)):
+        return spark.createDataFrame([], SWAP_SCHEMA)
+    return spark.read.schema(SWAP_SCHEMA).parquet(_swap_log(silver_path))
+
+
 def pending_swap(spark: SparkSession, silver_path: str) -> Row | None:
     """The partition swap that was begun and not finished: its ``staged``
     folder and the ``partitions`` it replaces."""
-    if not T.path_exists(spark, _swap_log(silver_path)):
-        return None
-    records = spark.read.schema(SWAP_SCHEMA).parquet(_swap_log(silver_path))
+    records = swaps(spark, silver_path)
     return records.where("NOT done").join(records.where("done").select("staged"), "staged", "left_anti").first()
 
 
-def finish_swap(spark: SparkSession, silver_path: str, on_step: Callable[[str], None]) -> tuple[int, set[str]]:
-    """Put the staged partitions of a pending swap in place; returns the number
-    of partitions cleared and the claim months of all replaced ones.  Safe to
-    repeat after a stop at any point."""
+def finish_swap(spark: SparkSession, silver_path: str, on_step: Callable[[str], None]) -> tuple[int, list[dict]]:
+    """Put the staged partitions of a pending swap, and the staged parts of the
+    claim index, in place; returns the number of partitions cleared and all
+    replaced ones.  Safe to repeat after a stop at any point."""
     swap = pending_swap(spark, silver_path)
     if swap is None:
-        return 0, set()
+        return 0, []
     staged = T.read_table(spark, swap.staged, S.SILVER_SCHEMA)
     present = T.partition_values(staged, PARTS)
     T.overwrite_partitions(staged, silver_path, PARTS)
     on_step("silver_partitions_replaced")
     emptied = [v for v in swap.partitions if v not in present]
     cleared = T.clear_partitions(spark, silver_path, S.SILVER_SCHEMA, PARTS, emptied)
+    index = claim_index.find(spark, silver_path)
+    if index is not None:
+        T.overwrite_partitions(T.read_table(spark, _staged_index(swap.staged), claim_index.SCHEMA), index.path, ["bucket"])
     _log_swap(spark, silver_path, swap.staged, [], done=True)
-    return cleared, {v["claim_month"] for v in swap.partitions if v["claim_month"] is not None}
+    return cleared, swap.partitions
+
+
+def _staged_index(staged: str) -> str:
+    return f"{staged}_index"
 
 
 def merge_into_silver(spark: SparkSession, incoming: DataFrame, silver_path: str, run_dir: str,
-                      on_step: Callable[[str], None]) -> tuple[int, list[str]]:
+                      on_step: Callable[[str], None]) -> tuple[int, list[dict]]:
     """Merge one-row-per-claim ``incoming`` into the Silver table at
-    ``silver_path``; returns the number of partitions cleared and the claim
-    months of all rewritten partitions, those of a swap left by a stopped run
-    included."""
-    cleared, months = finish_swap(spark, silver_path, on_step)
+    ``silver_path``; returns the number of partitions cleared and all rewritten
+    ones, those of a swap left by a stopped run included.
+
+    Stored versions are looked up in the claim index, in the buckets of the
+    incoming claims; of Silver itself only the affected partitions are read."""
+    cleared, touched = finish_swap(spark, silver_path, on_step)
     stored = T.read_table(spark, silver_path, S.SILVER_SCHEMA)
+    index = claim_index.find(spark, silver_path) or claim_index.build(spark, silver_path, stored)
     decisions = f"{run_dir}/merge_decisions"
-    upsert.classify(incoming, stored, include_kept=False).write.parquet(decisions)
+    upsert.classify(incoming, index.entries(spark, incoming), include_kept=False).write.parquet(decisions)
     plan = upsert.plan_from(incoming, spark.read.parquet(decisions))
     affected = T.partition_values(plan.affected_partitions(), PARTS)
     if affected:
         stored_affected = stored.where(T.partition_predicate(affected, S.SILVER_SCHEMA))
         staged_path = f"{run_dir}/silver_staged"
         T.write_partitioned(plan.rebuilt_partitions(stored_affected), staged_path, PARTS)
+        moved = plan.classified.where((F.col("action").isin("insert", "update")) | (F.col("_copies") > 1))
+        plan.landing = plan.landing.withColumn("bucket", index.bucket())
+        T.write_partitioned(plan.rebuilt_partitions(index.entries(spark, moved)), _staged_index(staged_path), ["bucket"])
         _log_swap(spark, silver_path, staged_path, affected, done=False)
         on_step("silver_staged")
         newly_cleared, rewritten = finish_swap(spark, silver_path, on_step)
-        cleared, months = cleared + newly_cleared, months | rewritten
-    return cleared, sorted(months)
+        cleared, touched = cleared + newly_cleared, touched + [p for p in rewritten if p not in touched]
+    return cleared, touched
 
 
 def run_refine(spark: SparkSession, bronze: DataFrame, silver_path: str, quarantine_path: str,
                run_dir: str | None = None, clock: _dt.datetime | None = None,
                on_step: Callable[[str], None] | None = None,
-               ingested_after: _dt.datetime | None = None) -> RefineOutcome:
+               claims: DataFrame | None = None) -> RefineOutcome:
     """One refine run from ``bronze`` into the Silver and quarantine tables.
 
-    ``ingested_after`` limits the run to Bronze rows loaded after that time
-    (the previous run's high-water mark, see :func:`bronze_high_water_mark`):
-    every version of the claims among them is refined again, so the outcome is
-    that of a full run, and other claims are left alone."""
+    ``claims`` limits the run to the claims it names.  Every version of them in
+    ``bronze`` is refined again, so their outcome is that of a full run."""
     require_utc(spark)
-    if ingested_after is not None:
-        new = bronze.where(F.col("_ingested_at") > F.lit(ingested_after).cast("timestamp"))
-        claims = new.select(F.col("claim_id").alias("_new_claim")).distinct()
-        bronze = bronze.join(claims, F.col("claim_id").eqNullSafe(F.col("_new_claim")), "left_semi")
+    if claims is not None:
+        named = claims.select(F.col("claim_id").alias("_named")).distinct()
+        bronze = bronze.join(named, F.col("claim_id").eqNullSafe(F.col("_named")), "left_semi")
     step = on_step or (lambda name: None)
     run_dir = run_dir or new_run_dir(spark, "refine")
     clock = clock or now_utc()
@@ -184,20 +201,43 @@ def run_refine(spark: SparkSession, bronze: DataFrame, silver_path: str, quarant
     valid = validate.valid_rows(candidates)
     step("candidates_staged")
     created = not T.path_exists(spark, silver_path)
-    cleared, months = 0, None
+    cleared, touched = 0, None
     if created:
         T.write_partitioned(valid, silver_path, PARTS)
     else:
-        cleared, months = merge_into_silver(spark, valid, silver_path, run_dir, step)
+        cleared, touched = merge_into_silver(spark, valid, silver_path, run_dir, step)
     step("silver_written")
     appended = append_new_rejects(spark, validate.quarantined_rows(candidates), quarantine_path, run_dir)
     step("quarantine_written")
-    return RefineOutcome(silver_path, quarantine_path, created, appended, cleared, months)
+    return RefineOutcome(silver_path, quarantine_path, created, appended, cleared, touched)
+
+
+def refine_new_events(spark: SparkSession, bronze_paths: list[str], silver_path: str, quarantine_path: str,
+                      checkpoint: str, run_root: str, clock: _dt.datetime | None = None,
+                      on_step: Callable[[str], None] | None = None) -> RefineOutcome | None:
+    """Refine the claims that got new events since the run before, if any.
 
+    Bronze is read as a stream whose checkpoint remembers the files that earlier
+    runs took in, whatever the load times of their rows, so each run can be a new
+    process.  Claims with new rows are judged on all their rows.  A run that fails
+    leaves the checkpoint as it was, and the next one repeats it."""
+    require_utc(spark)
+    outcomes: list[RefineOutcome] = []
+
+    def refine_batch(new: DataFrame, number: int) -> None:
+        bronze = T.read_table(spark, bronze_paths, S.BRONZE_SCHEMA)
+        outcomes.append(run_refine(spark, bronze, silver_path, quarantine_path, f"{run_root}/{number}-{uuid.uuid4().hex[:8]}",
+                                   clock, on_step, claims=new))
 
-def bronze_high_water_mark(bronze: DataFrame) -> _dt.datetime | None:
-    """Latest Bronze load time, to pass as ``ingested_after`` next run."""
-    return bronze.agg(F.max("_ingested_at")).first()[0]
+    # Without an age limit, files copied in with their old times count as new too.
+    streams = [spark.readStream.schema(S.BRONZE_SCHEMA).option("maxFileAge", "36500d").parquet(path).select(S.CLAIM_KEY)
+               for path in bronze_paths]
+    new = streams[0]
+    for other in streams[1:]:
+        new = new.union(other)
+    query = new.writeStream.foreachBatch(refine_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return outcomes[-1] if outcomes else None
 
 
 def adopt_table(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:
@@ -342,16 +382,41 @@ def refine_incremental_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 SCHEDULE = tuple(_dt.datetime(*day) for day in ((2024, 7, 1), (2024, 10, 1), (2025, 1, 1)))
 
 
+def _refined_in_portions(spark: SparkSession, name: str, portions: list[DataFrame]) -> DataFrame:
+    """Silver after Bronze grew by one portion of rows at a time, with a refine run after each."""
+    root = new_run_dir(spark, name)
+    for number, rows in enumerate(portions):
+        T.append_rows(rows, f"{root}/bronze")
+        refine_new_events(spark, [f"{root}/bronze"], f"{root}/silver", f"{root}/quarantine", f"{root}/checkpoint", f"{root}/run{number}")
+    return read_silver(spark, f"{root}/silver")
+
+
 def refine_scheduled_runs(spark: SparkSession, base_dir: str, cuts: tuple[_dt.datetime, ...] = SCHEDULE) -> DataFrame:
     """Silver after one refine run at each of the times in ``cuts`` and a last
     one; each takes up only claims with events loaded since the run before."""
-    run_dir = new_run_dir(spark, "refine-scheduled")
-    bronze, mark = layers.load(spark, base_dir, "claim_events"), None
-    for number, cut in enumerate([*cuts, None]):
-        seen = bronze if cut is None else bronze.where(F.col("_ingested_at") < F.lit(cut).cast("timestamp"))
-        run_refine(spark, seen, f"{run_dir}/silver", f"{run_dir}/quarantine", f"{run_dir}/run{number}", ingested_after=mark)
-        mark = bronze_high_water_mark(seen) or mark
-    return read_silver(spark, f"{run_dir}/silver")
+    events, loaded = layers.load(spark, base_dir, "claim_events"), F.col("_ingested_at")
+    times = [F.lit(cut).cast("timestamp") for cut in cuts]
+    return _refined_in_portions(spark, "refine-scheduled", [
+        events.where(loaded < times[0]), *[events.where((loaded >= a) & (loaded < b)) for a, b in zip(times, times[1:])],
+        events.where(loaded >= times[-1])])
+
+
+def history_backfill(spark: SparkSession, base_dir: str, live_from: _dt.datetime = SCHEDULE[0]) -> DataFrame:
+    """Silver after older events joined a running Bronze log: first those loaded
+    earlier in the year the platform went live, then all before."""
+    events, loaded = layers.load(spark, base_dir, "claim_events"), F.col("_ingested_at")
+    live, year = (F.lit(t).cast("timestamp") for t in (live_from, _dt.datetime(live_from.year, 1, 1)))
+    return _refined_in_portions(spark, "history-backfill", [
+        events.where(loaded >= live), events.where((loaded >= year) & (loaded < live)), events.where(loaded < year)])
+
+
+def claim_partition_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored index from claim to Silver partition, after a merge brought it up to date."""
+    run_dir = new_run_dir(spark, "claim-index")
+    silver_path, quarantine_path = _stored_tables(spark, base_dir, run_dir)
+    claim_index.build(spark, silver_path, read_silver(spark, silver_path))
+    run_refine(spark, layers.load(spark, base_dir, "claim_events"), silver_path, quarantine_path, f"{run_dir}/run")
+    return claim_index.find(spark, silver_path).entries(spark).select(S.CLAIM_KEY, *PARTS)
 
 
 def _changed_rows(first: DataFrame, second: DataFrame, ignore: str) -> DataFrame:

@@ -25,6 +25,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; none if it doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+
+
 def read_table(spark: SparkSession, path: str | Sequence[str], schema: T.StructType) -> DataFrame:
     """Scan one table folder, or several folders of one layer, with the
     declared schema, columns in schema order.  Folders written by a

@@ -3,6 +3,7 @@
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.sampling import capped_sample, sample_fraction
@@ -81,19 +82,26 @@ def test_month_filter_prunes_silver_partitions(spark):
     assert marts.daily_summary(silver).count() == 1
 
 
-def test_incremental_refresh_recomputes_only_touched_months(spark):
+def test_incremental_refresh_recomputes_only_touched_months(spark, monkeypatch):
     from strata.plans import pipeline
     root = fresh(spark, "incremental")
-    layout = pipeline.ClaimsLayout([], f"{root}/silver", f"{root}/quarantine", f"{root}/gold", f"{root}/quality")
+    layout = pipeline.ClaimsLayout([f"{root}/bronze"], f"{root}/silver", f"{root}/quarantine", f"{root}/gold", f"{root}/quality")
     march = dt.datetime(2024, 3, 10)
     first = [event(claim_id="X", service_date=JAN, ingested_at=DAY), event(claim_id="Y", service_date=march,
                                                                            ingested_at=DAY)]
-    pipeline.refine_and_publish_changes(spark, bronze(spark, first), layout)
+    bronze(spark, first).write.parquet(layout.bronze[0])
+    assert pipeline.refine_and_publish_changes(spark, layout, f"{root}/progress") is None
     later = event(claim_id="X", service_date=FEB, received_at=DAY + dt.timedelta(days=1),
                   ingested_at=DAY + dt.timedelta(days=1))
-    outcome = pipeline.refine_and_publish_changes(spark, bronze(spark, first + [later]), layout,
-                                                  ingested_after=DAY)
-    assert [m[:10] for m in outcome.touched_months] == ["2024-01-01", "2024-02-01"]
+    bronze(spark, [later]).write.mode("append").parquet(layout.bronze[0])
+    # The run is stopped after Silver changed; the next one publishes what it left.
+    with monkeypatch.context() as stopped:
+        stopped.setattr(pipeline.publish, "publish_gold", None)
+        with pytest.raises(TypeError):
+            pipeline.refine_and_publish_changes(spark, layout, f"{root}/progress")
+    months = pipeline.refine_and_publish_changes(spark, layout, f"{root}/progress")
+    assert [m[:10] for m in months] == ["2024-01-01", "2024-02-01"]
+    assert pipeline.refine_and_publish_changes(spark, layout, f"{root}/progress") == []
     assert gold_months(spark, layout.gold, "claims_daily_summary") == [
         dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)]
 

@@ -177,9 +177,8 @@ def test_incremental_run_equals_full_run(spark):
     full, step = fresh(spark, "full"), fresh(spark, "step")
     refine.run_refine(spark, bronze(spark, early + later), f"{full}/silver", f"{full}/q", fresh(spark, "r"), clock=DAY)
     refine.run_refine(spark, bronze(spark, early), f"{step}/silver", f"{step}/q", fresh(spark, "r"), clock=DAY)
-    mark = refine.bronze_high_water_mark(bronze(spark, early))
     refine.run_refine(spark, bronze(spark, early + later), f"{step}/silver", f"{step}/q", fresh(spark, "r"),
-                      clock=DAY, ingested_after=mark)
+                      clock=DAY, claims=bronze(spark, later))
     got = sorted(map(tuple, refine.read_silver(spark, f"{step}/silver").drop("_silver_loaded_at").collect()), key=repr)
     want = sorted(map(tuple, refine.read_silver(spark, f"{full}/silver").drop("_silver_loaded_at").collect()), key=repr)
     assert got == want
@@ -213,4 +212,4 @@ def test_silver_is_whole_after_a_stop_in_the_swap(spark, stop, lost_partition):
     outcome = refine.run_refine(spark, moved, silver, quarantine, fresh(spark, "run"), clock=DAY)
     assert current() == whole and refine.pending_swap(spark, silver) is None
     assert T.read_table(spark, silver, S.SILVER_SCHEMA).count() == len(whole)
-    assert any(month.startswith("2024-02") for month in outcome.touched_months)
+    assert any(part["claim_month"].startswith("2024-02") for part in outcome.touched)
