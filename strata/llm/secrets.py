@@ -139,7 +139,6 @@ def _by_blob(findings: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
 def redact_documents(docs: DataFrame, ledger: str | None = None, rules: tuple[Rule, ...] = RULES,
                      mask: str = "[secret]") -> DataFrame:
     """``docs`` with every found span, or run of overlapping spans, replaced by ``mask``."""
-    columns = docs.columns
     findings = _by_blob(update_ledger(docs, ledger or new_run_dir(docs.sparkSession, "secret-ledger"), rules), rules)
     # Parts between spans: each starts where the furthest span so far has ended.
     def step(state, span):
@@ -149,10 +148,11 @@ def redact_documents(docs: DataFrame, ledger: str | None = None, rules: tuple[Ru
             F.greatest(state["at"], span["end"]).alias("at"))
 
     start = F.struct(F.array().cast("array<struct<from:bigint,size:bigint>>").alias("cuts"), F.lit(0).cast("long").alias("at"))
-    cuts = findings.select("blob", F.aggregate("found", start, step).alias("kept"))
-    pieces = F.transform("kept.cuts", lambda c: F.substring(F.col("text"), (c["from"] + 1).cast("int"), c["size"].cast("int")))
-    rest = F.expr("substring(text, cast(kept.at AS int) + 1)")
-    clean = F.when(F.col("kept").isNull(), F.col("text")).otherwise(
+    cuts = findings.select("blob", F.aggregate("found", start, step).alias("cuts"))
+    pieces = F.transform("cuts.cuts", lambda c: F.substring(F.col("doc.text"), (c["from"] + 1).cast("int"), c["size"].cast("int")))
+    rest = F.expr("substring(doc.text, cast(cuts.at AS int) + 1)")
+    clean = F.when(F.col("cuts").isNull(), F.col("doc.text")).otherwise(
         F.concat(F.array_join(F.transform(pieces, lambda p: F.concat(p, F.lit(mask))), ""), rest))
-    return (docs.withColumn("blob", content_address("text")).join(cuts, "blob", "left")
-            .withColumn("text", clean).select(*columns))
+    # The document travels as one value, so that its columns may have any name.
+    return (docs.select(F.struct("*").alias("doc"), content_address("text").alias("blob")).join(cuts, "blob", "left")
+            .select(*[clean.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]))

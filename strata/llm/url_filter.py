@@ -38,8 +38,9 @@ SEED_TOPICS = {
     "spam": ("backlinks", "clickbait", "freebies", "giveaways", "spam", "spammer", "spammers"),
 }
 SEED_WORDS = tuple(word for words in SEED_TOPICS.values() for word in words)
-# Sightings that a seed word starts with when names are split.
-SEED_COUNT = 1000
+# Seed words that many harmless words contain, such as "downloads" and "alphabets".
+# They count only where separators set them apart.
+ONLY_APART = ("ads", "adult", "advert", "bets", "cracks", "erotic", "escorts", "pills", "poker", "slots", "spam")
 # Share of URLs taken to be unwanted before their words are read, and how much
 # likelier a seed word is in an unwanted URL than in another.
 UNWANTED_SHARE, SEED_RATIO = 0.05, 1000.0
@@ -112,10 +113,29 @@ def best_split(name: str, spans: list[tuple[int, int, int]], total: float) -> li
     return words[::-1]
 
 
+def _believable(words: list[str], known: set[str]) -> bool:
+    """Whether seed words found inside a longer name are likely meant as such.
+
+    Words before a seed word must be known and words after it whole; two seed
+    words vouch for each other."""
+    seeds = [i for i, word in enumerate(words) if word in SEED_WORDS]
+    if len(words) == 1 or not seeds or len(seeds) > 1:
+        return True
+    before, after = words[:seeds[0]], words[seeds[0] + 1:]
+    return (words[seeds[0]] not in ONLY_APART and all(len(word) > 2 and word in known for word in before)
+            and all(len(word) > 2 for word in after))
+
+
+def split_name(name: str, spans: list[tuple[int, int, int]], total: float) -> list[str]:
+    """The likeliest words of ``name``, or ``name`` itself where a seed word would only be a chance part of it."""
+    words = best_split(name, spans, total)
+    return words if _believable(words, {name[start:end] for start, end, _ in spans}) else [name]
+
+
 def segment(names: DataFrame, counts: DataFrame) -> DataFrame:
     """(name, words) for distinct names."""
     seeds = names.sparkSession.createDataFrame(
-        [(int(h), SEED_COUNT) for h in _word_hash(list(SEED_WORDS))], "hash long, n long")
+        [(int(h), 1) for h in _word_hash(list(SEED_WORDS))], "hash long, n long")
     counts = counts.unionByName(seeds).groupBy("hash").agg(F.sum("n").alias("n"))
     total = float(counts.agg(F.sum("n")).first()[0])
     parts = (names.mapInPandas(_substrings, "name string, from int, to int, hash long").join(counts, "hash")
@@ -123,7 +143,7 @@ def segment(names: DataFrame, counts: DataFrame) -> DataFrame:
 
     @F.pandas_udf("array<string>")
     def split(name: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([best_split(n, [(s["from"], s["to"], s["n"]) for s in (() if found is None else found)], total)
+        return pd.Series([split_name(n, [(s["from"], s["to"], s["n"]) for s in (() if found is None else found)], total)
                           for n, found in zip(name, spans)])
     return names.join(parts, "name", "left").select("name", split("name", "spans").alias("words"))
 
@@ -132,6 +152,17 @@ def _bin(word: str) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(BINS)).alias("bin")
 
 
+def fitting_rules(urls: DataFrame, rules: list[tuple[str, str, str]]) -> DataFrame:
+    """(row, fit): the longest rule for each URL that has one.  Rules are found by the host and the domains above it."""
+    table = urls.sparkSession.createDataFrame([(*rule, i) for i, rule in enumerate(rules)], "decision string, domain string, start string, place int")
+    labels = F.split("host", r"\.")
+    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    rule = F.concat("domain", "start")
+    return (urls.select("row", "path", F.explode(domains).alias("domain")).join(table, "domain")
+            .where(F.startswith("path", F.col("start"))).groupBy("row")
+            .agg(F.max(F.struct(F.length(rule).alias("length"), "place", rule.alias("rule"), "decision")).alias("fit")))
+
+
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], id_col: str = "page_id", url_col: str = "url",
                text_col: str = "html", threshold: float = 0.0) -> DataFrame:
     """One row per page: id, host, path, rule, words, score and verdict.
@@ -144,7 +175,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], id_col: str
                  .withColumn("row", F.monotonically_increasing_id())
                  .withColumn("names", F.regexp_extract_all(F.concat("host", F.lit(" "), lower_ascii("path")), F.lit(_NAME), F.lit(0))), "urls")
     said = urls.select("row", F.explode("names").alias("name"))
-    words = stage(segment(said.select("name").distinct(), word_counts(pages, text_col)), "url-words")
+    words = stage(segment(said.select("name").distinct(), stage(word_counts(pages, text_col), "page-words")), "url-words")
     used = stage(said.join(words, "name").select("row", F.explode("words").alias("word"))
                  .select("row", "word", _bin("word")), "url-tokens")
     is_seed = F.col("word").isin(*SEED_WORDS)
@@ -166,9 +197,6 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], id_col: str
     word_odds = F.when(is_seed, float(np.log(SEED_RATIO))).otherwise(F.col("odds"))
     scores = (used.join(F.broadcast(per_bin.select("bin", odds.alias("odds"))), "bin", "left").groupBy("row")
               .agg((F.sum(word_odds) + prior).alias("score"), F.collect_list("word").alias("words")))
-    rule, verdict = F.lit(None).cast("string"), F.when(F.col("score") > threshold, "block").otherwise("allow")
-    for decision, name, start in sorted(rules, key=lambda r: len(r[1] + r[2])):
-        fits = ((F.col("host") == name) | F.endswith("host", F.lit("." + name))) & F.startswith("path", F.lit(start))
-        rule, verdict = F.when(fits, name + start).otherwise(rule), F.when(fits, decision).otherwise(verdict)
-    return urls.join(scores, "row", "left").select(id_col, "host", "path", rule.alias("rule"), "words", "score",
-                                                   verdict.alias("verdict"))
+    verdict = F.when(F.col("score") > threshold, "block").otherwise("allow")
+    return (urls.join(scores, "row", "left").join(fitting_rules(urls, rules), "row", "left")
+            .select(id_col, "host", "path", F.col("fit.rule").alias("rule"), "words", "score", F.coalesce("fit.decision", verdict).alias("verdict")))
