@@ -34,9 +34,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a mix by source weights takes, as often as it takes them."""
-    sized = docs.withColumn("_words", mixing.word_count("text"))
-    weighted = mixing.cycled_weights(sized, "source", "_words", SOURCE_WEIGHTS)
-    return mixing.mixed_documents(mixing.mix(sized, weighted, "_words")).select(*docs.columns)
+    sized = docs.select("doc_id", "source", mixing.word_count("text").alias("words"), F.struct("*").alias("doc"))
+    weighted = mixing.cycled_weights(sized, "source", "words", SOURCE_WEIGHTS)
+    return mixing.mixed_documents(mixing.mix(sized, weighted, "words")).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
