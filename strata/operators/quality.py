@@ -143,6 +143,49 @@ def rule_verdicts(df: DataFrame, suite: Suite) -> DataFrame:
     return _finish(out)
 
 
+def partition_counts(df: DataFrame, suite: Suite, keys: list[str]) -> DataFrame:
+    """rule_no, column_name, examined and failing for each value of ``keys``, in one
+    scan.  Uniqueness rules only count what they examine here; which values repeat
+    is known once all partitions meet, see :func:`value_counts`.  A rule on a
+    missing column has NULL counts; existence rules are left out."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    measures, entries, none = [F.count(F.lit(1)).alias("_rows")], [], F.lit(None).cast("long")
+    for r in suite.rules:
+        if r.expectation_type == EXISTS:
+            continue
+        examined, failing = none, none
+        if r.column_name in types:
+            counted = ((F.count(_quoted(r.column_name)), F.lit(0).cast("long")) if r.expectation_type == UNIQUE
+                       else _value_measures(r, types[r.column_name]))
+            measures += [counted[0].alias(f"_e{r.rule_no}"), counted[1].alias(f"_f{r.rule_no}")]
+            examined, failing = F.col(f"_e{r.rule_no}"), F.col(f"_f{r.rule_no}")
+        entries.append(F.struct(F.lit(r.rule_no).cast("int").alias("rule_no"), F.lit(r.column_name).alias("column_name"),
+                                examined.alias("examined"), failing.alias("failing")))
+    return df.groupBy(*keys).agg(*measures).select(F.inline(F.array(*entries)), *keys)
+
+
+def value_counts(df: DataFrame, suite: Suite, keys: list[str]) -> DataFrame:
+    """rule_no, value and ``n``: how often each value of a uniqueness rule's column occurs for each value of ``keys``."""
+    ruled = [r for r in suite.rules if r.expectation_type == UNIQUE and r.column_name in df.columns]
+    pairs = F.array(*[F.struct(F.lit(r.rule_no).cast("int").alias("rule_no"), _quoted(r.column_name).cast("string").alias("value"))
+                      for r in ruled]).cast("array<struct<rule_no:int,value:string>>")
+    return (df.select(F.inline(pairs), *keys).where("value IS NOT NULL").groupBy("rule_no", "value", *keys)
+            .agg(F.count(F.lit(1)).alias("n")).select("rule_no", "value", "n", *keys))
+
+
+def key_and_rate_checks(df: DataFrame, keys: list[str], rates: list[str]) -> DataFrame:
+    """rule, examined, failing and success of a summary table: its keys are unique
+    (NULL equal to NULL), and its rates lie within 0 and 1."""
+    copies = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    unique = copies.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("examined"), F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("failing"))
+    checks = unique.select(F.lit("unique_key").alias("rule"), "examined", "failing")
+    if rates:
+        measured = df.agg(*[m for c in rates for m in (F.count(c).alias(f"_e_{c}"), F.count_if(~F.col(c).between(0.0, 1.0)).alias(f"_f_{c}"))])
+        checks = checks.unionByName(measured.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("rule"), F.col(f"_e_{c}").alias("examined"), F.col(f"_f_{c}").alias("failing")) for c in rates]))))
+    return checks.withColumn("success", F.col("failing") == 0)
+
+
 def _entry(r: Rule, examined: Column, failing: Column, present: Column) -> Column:
     return F.struct(
         F.lit(r.rule_no).cast("int").alias("rule_no"),

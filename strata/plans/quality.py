@@ -105,8 +105,12 @@ def unexpected_values_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def check_layer(df: DataFrame, rules: DataFrame, layer: str, threshold: float = S.DEFAULT_GATE_THRESHOLD,
                 raise_on_failure: bool = True) -> dict:
     """Validate a stored layer with its suite and return the gate row;
-    raise ``QualityGateError`` (rate and failed columns only) when it fails."""
-    row = gate(df, Q.load_suite(rules, layer), layer, threshold).first().asDict()
+    raise ``QualityGateError`` (rate and failed columns only) when it fails,
+    and ``ValueError`` when there are no rules for the layer."""
+    rules_of_layer = Q.load_suite(rules, layer)
+    if not rules_of_layer.rules:
+        raise ValueError(f"there are no quality rules for a layer named {layer!r}")
+    row = gate(df, rules_of_layer, layer, threshold).first().asDict()
     if raise_on_failure:
         Q.enforce_gate(row)
     return row
