@@ -26,9 +26,6 @@ THRESHOLD = -0.1
 # there, so that bins with little evidence say little.
 SMOOTHING = 5.0
 
-# Window positions fit beside their hash in one number up to this many words.
-SHORT_WORDS = 1 << 16
-
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -50,13 +47,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     pairs = F.zip_with("word_hashes", _after("word_hashes", 1), lambda a, b: F.xxhash64(a, b))
     windows = F.slice(F.zip_with(pairs, _after("word_hashes", 2), lambda a, b: F.xxhash64(a, b)),
                       1, F.greatest(F.col("n_words").cast("int") - 2, F.lit(0)))
-    short = F.col("n_words") <= SHORT_WORDS
     # Sorting brings equal windows together; each carries its position.
-    packed = F.transform("_windows", lambda h, i: h.bitwiseAND(-SHORT_WORDS).bitwiseOR(i.cast("long")))
-    wide = F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.cast("long").alias("i")))
-    repeated = F.when(short, _equal_neighbours("_packed", lambda a, b: a.bitwiseXOR(b).between(0, SHORT_WORDS - 1),
-                                               lambda x: x.bitwiseAND(SHORT_WORDS - 1))).otherwise(
-        _equal_neighbours("_wide", lambda a, b: a["h"] == b["h"], lambda x: x["i"]))
+    placed = F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.cast("long").alias("i")))
+    repeated = _equal_neighbours("_placed", lambda a, b: a["h"] == b["h"], lambda x: x["i"])
     covered = F.array_distinct(F.flatten(F.transform(repeated, lambda i: F.array(i, i + 1, i + 2))))
     return (docs.withColumns({"_words": F.array_remove(F.split(text, _SPACE), ""), "_lines": lines,
                               "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long")})
@@ -64,9 +57,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
                           "word_chars": F.length(F.array_join("_words", "")).cast("long"),
                           "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long")})
             .withColumn("_windows", windows)
-            .withColumns({"_packed": F.when(short, F.sort_array(packed)), "_wide": F.when(~short, F.sort_array(wide))})
+            .withColumn("_placed", F.sort_array(placed))
             .withColumn("n_repeat_words", F.size(covered).cast("long"))
-            .drop("_words", "_lines", "_windows", "_packed", "_wide"))
+            .drop("_words", "_lines", "_windows", "_placed"))
 
 
 def _ngram_bins(docs: DataFrame, *kept: str) -> DataFrame:
