@@ -4,7 +4,8 @@ A text is cut into sentences, each normalised (lower case, single spaces, no
 comment marks or outer punctuation).  Known licence sentences map to identifiers; the text is
 then a sequence of identifiers, and ordered rules name the licence of each run
 that they match.  Earlier rules win, and an identifier serves one rule only.
-Sentences that speak of a licence but are not known are counted as unknown.
+SPDX tags name their licences themselves.  Sentences that speak of a licence but are
+not known are counted as unknown.
 
 Edge cases: NULL and empty texts have no sentences and no licences.  Repeated
 rows are read each on their own.  An empty table gives an empty result.
@@ -13,6 +14,7 @@ rows are read each on their own.  An empty table gives an empty result.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,6 +32,27 @@ _CC = {"by": "attribution", "by-sa": "attribution-sharealike", "by-nd": "attribu
 _CC_VERSIONS = ("4.0", "3.0", "2.5", "2.0")
 
 
+# Short names that people state licences by, by SPDX identifier.
+_VERSION = r"[- ]?(?:licen[sc]e,? )?(?:version |v\.? ?)?"
+_GNU_SHORT = {f"{name}-{version if '.' in version else version + '.0'}":
+              rf"(?:gnu )?{start}{_VERSION}{version.replace('.', '[.]')}(?:\.0)?(?:\+|,? or (?:any )?later(?: version)?|-or-later|-only)?"
+              for start, (name, _, versions) in _GNU.items() for version in versions}
+SHORT_NAMES = {
+    "MIT": r"mit",
+    "Apache-2.0": rf"apache(?: software)?{_VERSION}2(?:\.0)?",
+    **_GNU_SHORT,
+    "BSD-3-Clause": r"(?:(?:3|three)[- ]clause|new|modified|revised) bsd|bsd[- ](?:3|three)[- ]clause",
+    "BSD-2-Clause": r"(?:(?:2|two)[- ]clause|simplified) bsd|bsd[- ](?:2|two)[- ]clause|freebsd",
+    "BSD": r"bsd",
+    "MPL-2.0": rf"(?:mpl|mozilla public){_VERSION}2\.0",
+    "EPL-2.0": rf"(?:epl|eclipse public){_VERSION}2\.0",
+    "BSL-1.0": rf"boost(?: software)?(?:{_VERSION}1\.0)?",
+    "Unlicense": r"unlicense",
+    "Zlib": r"zlib",
+    "CC0-1.0": r"(?:creative commons )?(?:cc0|zero)(?:[- ]1\.0)?(?: universal)?",
+}
+
+
 def _digits(version: str) -> str:
     return version.removesuffix(".0").replace(".", "")
 
@@ -64,6 +87,12 @@ SENTENCES = {
     "gpl-warranty": r"this \w+ is distributed in the hope that it will be useful, but without any warranty.*",
     "gnu-details": r"see the gnu (?:\w+ )?general public licen[sc]e for more details",
     "gnu-copy": r"you should have received a copy of the gnu (?:\w+ )?general public licen[sc]e .*",
+    **{f"{licence.lower()}-short": rf"{_NAMED}(?:{name})(?: licen[sc]e)?(?:[ ,(–—-]*(?:please )?see .*)?" for licence, name in SHORT_NAMES.items()},
+    "bsd-source": r"(?:- )?redistributions of source code must retain .*",
+    "bsd-binary": r"(?:- )?redistributions in binary form must reproduce .*",
+    "bsd-endorse": r"(?:- )?neither the name .* may be used to endorse or promote products .*",
+    "boost-grant": r"permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and .*",
+    "unlicense-free": r"this is free and unencumbered software released into the public domain",
     "bsd-grant": r"redistribution and use in source and binary forms, with or without modification, are permitted .*",
     "mpl2-name": r"this source code form is subject to the terms of the mozilla public licen[sc]e, v(?:\.|ersion) ?2\.0"
                  rf"|{_NAMED}mozilla public licen[sc]e,? (?:v\.? ?|version )?2\.0",
@@ -75,7 +104,8 @@ SENTENCES = {
        .replace(version, version.replace(".", r"\."))
        for short, words in _CC.items() for version in _CC_VERSIONS},
     "cc-copy": r"to view a copy of this licen[sc]e, visit .*",
-    "cc0-name": r"(?:this \w+ is )?(?:released|dedicated) (?:under|to) (?:cc0|the public domain).*",
+    "cc0-name": r"(?:this [\w ]+ is )?(?:released|dedicated) (?:under|to) cc0.*",
+    "public-domain": r"(?:this [\w ]+ is )?(?:(?:released|dedicated|placed) )?(?:in|to|into) the public domain.*",
 }
 # Licences and the identifier sequences that state them, tried in this order.
 RULES = (
@@ -87,15 +117,25 @@ RULES = (
     *((f"{name}-{version if '.' in version else version + '.0'}", (f"{start}{_digits(version)}-{form}",))
       for start, (name, _, versions) in _GNU.items() for version in versions for form in ("name", "free")),
     *((name, (f"{start}-free",)) for start, (name, _, _) in _GNU.items()),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
+    ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("BSD", ("bsd-grant",)),
+    ("BSL-1.0", ("boost-grant",)),
+    ("Unlicense", ("unlicense-free",)),
     ("MPL-2.0", ("mpl2-name",)),
     ("ISC", ("isc-grant",)),
     ("ISC", ("isc-name",)),
     *((f"CC-{short.upper()}-{version}", (f"cc-{short}{_digits(version)}-name",))
       for short in _CC for version in _CC_VERSIONS),
     ("CC0-1.0", ("cc0-name",)),
+    # A statement of its own: the public domain is no licence, and CC0 is not meant.
+    ("public domain", ("public-domain",)),
+    *((licence, (f"{licence.lower()}-short",)) for licence in SHORT_NAMES),
 )
 
+# SPDX tags name licences by identifier; "or", "and" and "with" join several.
+_TAG = re.compile(r"spdx-license-identifier: ?([\w.+()-]+(?: (?:or|and|with) [\w.+()-]+)*)")
+_SPDX = {licence.lower(): licence for licence, _ in RULES if " " not in licence}
 _KNOWN = [(name, re.compile(pattern, re.S)) for name, pattern in SENTENCES.items()]
 # Marks that start the lines of a comment.
 _COMMENT = re.compile(r"^[ \t]*(?:#+|//+|/?\*+/?|--|;+|%+)(?:[ \t]+|$)", re.M)
@@ -106,6 +146,17 @@ _END = re.compile(r"(?<=[.!?])(?<!\bv\.)\s+|(?<=;)\s+(?=you may not use this fil
 _HINT = re.compile(r"licen[sc]e|permission|software|redistribut|cc0|public domain|warranty")
 
 
+def _tagged(expression: str) -> list[str]:
+    """Identifiers of the licences in an SPDX expression."""
+    names = [re.sub(r"-only$|-or-later$|\+$", "", word.strip("()")) for word in re.split(r" (?:or|and) | with \S+", expression) if word]
+    return [f"spdx:{_SPDX.get(name, name)}" for name in names]
+
+
+@lru_cache(maxsize=1 << 14)
+def _known(plain: str) -> str | None:
+    return next((name for name, pattern in _KNOWN if pattern.fullmatch(plain)), None)
+
+
 def sentence_ids(text: str | None) -> tuple[list[str], int]:
     """Identifiers of a text's known sentences in order, and how many others name a licence."""
     found, unknown = [], 0
@@ -116,8 +167,11 @@ def sentence_ids(text: str | None) -> tuple[list[str], int]:
         sentence = sentence.lower()
         if _HINT.search(sentence):
             plain = " ".join(sentence.split()).strip(" .!?*#/;:")
-            name = next((name for name, pattern in _KNOWN if pattern.fullmatch(plain)), None)
-            if name:
+            tags = [name for tag in _TAG.findall(plain) for name in _tagged(tag)]
+            name = None if tags else _known(plain)
+            if tags:
+                found += tags
+            elif name:
                 found.append(name)
             elif re.search("licen[sc]ed? ", plain):
                 unknown += 1
@@ -132,6 +186,7 @@ def match_rules(found: list[str]) -> list[str]:
             if tuple(open_[at:at + len(wanted)]) == wanted:
                 named[at] = licence
                 open_[at:at + len(wanted)] = [None] * len(wanted)
+    named |= {at: name.removeprefix("spdx:") for at, name in enumerate(open_) if name and name.startswith("spdx:")}
     return list(dict.fromkeys(named[at] for at in sorted(named)))
 
 
