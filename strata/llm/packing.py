@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import os
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,8 +28,8 @@ from strata.llm.staging import stage
 END_OF_TEXT = "<|endoftext|>"
 # The byte-level vocabulary's pattern for words, numbers, symbols and spaces.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A task packs so many pieces at a time, or pieces of so many tokens where it holds them.
-PACK_ROWS, PACK_TOKENS = 200_000, 4_000_000
+# A task packs pieces of about so many tokens at a time.
+PACK_TOKENS = 16_000_000
 # Pieces that a task that cuts documents holds at a time.
 CUT_ROWS = 2000
 _encodings = {}
@@ -115,33 +116,31 @@ def pack(docs: DataFrame, tokenizer_dir: str, length: int = 1024, end_id: int =
     """The pieces of all documents with their sequence_id and offset in it."""
     pieces = stage(cut_documents(docs, tokenizer_dir, length, end_id, keep_ids, id_col), "pieces")
 
-    def place(frames):
-        held, size, used = [], 0, 0
-
-        def placed(frame, sequence, offset):
-            nonlocal used
-            out = frame.assign(sequence=sequence + used, offset=offset)
-            used += int(sequence.max()) + 1
-            return out
-
-        def packed():
-            tails = pd.concat(held, ignore_index=True)
-            return placed(tails, *best_fit_decreasing(tails["length"].to_numpy(), length))
-
-        for frame in frames:
-            full = frame["length"] == length
-            if full.any():
-                yield placed(frame[full], np.arange(full.sum()), 0)
-            held.append(frame[~full])
-            size += int(frame["length"][~full].sum()) if keep_ids else len(held[-1])
-            if size >= (PACK_TOKENS if keep_ids else PACK_ROWS):
-                yield packed()
-                held, size = [], 0
-        if size:
+    # Only lengths go to Python; tokens wait in Spark, which can spill them.
+    @F.pandas_udf("sequence long, offset long")
+    def place(lengths: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        held, tokens, used = [], 0, 0
+
+        def packed() -> pd.DataFrame:
+            sizes = np.concatenate(held)
+            full = sizes == length
+            sequence, offset = np.cumsum(full) - 1, np.zeros(len(sizes), dtype=np.int64)
+            tail, offset[~full] = best_fit_decreasing(sizes[~full], length)
+            sequence[~full] = tail + full.sum()
+            return pd.DataFrame({"sequence": sequence + used, "offset": offset})
+
+        for part in lengths:
+            held.append(part.to_numpy())
+            tokens += int(part.sum())
+            if tokens >= PACK_TOKENS:
+                out = packed()
+                used += int(out["sequence"].max()) + 1
+                yield out
+                held, tokens = [], 0
+        if held:
             yield packed()
 
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    placed = pieces.mapInPandas(place, kept + ", sequence long, offset long")
     # Partition and sequence number make an id that no other task uses.
-    number = F.shiftleft(F.spark_partition_id().cast("long"), 40) + F.col("sequence")
-    return placed.withColumn("sequence_id", number).drop("sequence")
+    number = F.shiftleft(F.spark_partition_id().cast("long"), 40) + F.col("placed.sequence")
+    return (pieces.withColumn("placed", place("length"))
+            .select(*pieces.columns, F.col("placed.offset").alias("offset"), number.alias("sequence_id")))
