@@ -1,12 +1,11 @@
 """Mixing sources to target weights by weighted fair queueing.
 
 Every source is a queue that the mix serves in proportion to its weight.  A
-document's virtual finish time is its source's words up to and including it,
-in shuffled order, divided by the source's weight.  Sorting all documents by
+document's virtual finish time is its source's words up to it, in shuffled
+order, divided by the source's weight.  Half of its own words count, so that
+rounding to whole documents favours no source.  Sorting all documents by
 finish time interleaves the sources at the wanted rates, and cutting that
-order where the word budget is used up gives each source its share.  The time of
-the cut follows from the sources' total words, so documents are compared with it
-and not sorted; the result is the same up to rounding to whole documents.  A source
+order where the word budget is used up gives each source its share.  A source
 with too few words is replayed, up to ``max_repeats`` times; what it still
 can't fill goes to the others by weight, because they go on being served until
 the budget ends.
@@ -47,8 +46,8 @@ def cycled_weights(docs: DataFrame, source: str, size: str, weights: Sequence[fl
     return ranked.select(source, "mix_source_size", weight.alias("mix_weight"))
 
 
-def cut_time(sources: DataFrame, budget_share: float, max_repeats: int) -> float:
-    """The virtual time at which the budget is used up.
+def target_time(sources: DataFrame, budget_share: float, max_repeats: int) -> float:
+    """The virtual time up to which each source's target reaches.
 
     Starts as if no source ran dry; each step takes out the sources that do
     by then and shares their unmet part among the rest by weight.
@@ -66,6 +65,28 @@ def cut_time(sources: DataFrame, budget_share: float, max_repeats: int) -> float
         dry, time = row["dry"], (budget_share * row["words"] - (row["served"] or 0.0)) / row["open"]
 
 
+def cut_time(served: DataFrame, budget: float) -> float:
+    """The finish time at which the documents served so far use up the budget.
+
+    ``served`` has a ``finish`` time and ``words`` for every copy of a document.
+    Copies are range-sorted; totals of the sorted partitions show in which one
+    the budget ends, and only that one is added up row by row.
+    """
+    ordered = stage(served.orderBy("finish").withColumn("part", F.spark_partition_id()), "mix-order")
+    so_far = Window.rowsBetween(Window.unboundedPreceding, 0)
+    last = (ordered.groupBy("part").agg(F.sum("words").alias("words"), F.max("finish").alias("finish"))
+            .withColumn("total", F.sum("words").over(so_far.orderBy("part")))
+            .withColumn("before", F.lag("finish", 1, -1.0).over(Window.orderBy("part")))
+            .where(F.col("total") >= budget).orderBy("part").first())
+    if last is None:
+        return float("inf")
+    left = budget - (last["total"] - last["words"])
+    inside = ordered.where(F.col("part") == last["part"]).withColumn("total", F.sum("words").over(so_far.orderBy("finish")))
+    # The document that crosses the end of the budget is in when at least half of it fits.
+    fits = F.col("total") - F.col("words") / 2 <= left
+    return inside.agg(F.coalesce(F.max(F.when(fits, F.col("finish"))), F.lit(last["before"]))).first()[0]
+
+
 def mix(docs: DataFrame, sources: DataFrame, size: str, id_col: str = "doc_id", source: str = "source",
         budget_share: float = 1.0, max_repeats: int = 3, seed: int = 0) -> DataFrame:
     """Documents with their part in the mix; ``sources`` as from ``cycled_weights``.
@@ -76,7 +97,7 @@ def mix(docs: DataFrame, sources: DataFrame, size: str, id_col: str = "doc_id",
     plus the source's round time for each further copy.
     """
     sources = stage(sources, "mix-sources")
-    end = cut_time(sources, budget_share, max_repeats)
+    wanted = target_time(sources, budget_share, max_repeats)
     words = F.coalesce(F.col(size), F.lit(0))
     shuffled = F.xxhash64(F.lit(seed), F.col(id_col), words)
     lane = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
@@ -91,13 +112,15 @@ def mix(docs: DataFrame, sources: DataFrame, size: str, id_col: str = "doc_id",
     queued = (placed.join(slices, ["mix_lane", "mix_slice"])
               .withColumn("mix_done", F.col("mix_before") + F.sum(words).over(inside)))
     weight, round_size = F.col("mix_weight"), F.col("mix_source_size")
-    # A copy is in when at least half of it lies before the cut.
-    taken = [(F.col("mix_done") - words / 2 + round_size * copy <= weight * end).cast("int")
-             for copy in range(max_repeats)]
+    finishes = [(F.col("mix_done") - words / 2 + round_size * copy) / weight for copy in range(max_repeats)]
+    served = queued.where(words > 0).select(words.alias("words"), F.explode(F.array(*finishes)).alias("finish"))
+    total = sources.agg(F.coalesce(F.sum("mix_source_size"), F.lit(0))).first()[0]
+    end = F.lit(cut_time(served, budget_share * total))
+    taken = [(finish <= end).cast("int") for finish in finishes]
     return queued.withColumns({
         "mix_copies": sum(taken[1:], taken[0]),
-        "mix_target": F.least(round_size * float(max_repeats), weight * end),
-        "mix_finish": F.col("mix_done") / weight,
+        "mix_target": F.least(round_size * float(max_repeats), weight * wanted),
+        "mix_finish": finishes[0],
         "mix_round": round_size / weight,
     }).drop("mix_lane", "mix_order", "mix_slice", "mix_before", "mix_done")
 
