@@ -96,8 +96,12 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_
     classes = stage(rows.where("vector IS NOT NULL").groupBy("vector")
                     .agg(F.min(id_col).alias("first_id"), F.count("*").alias("copies"))
                     .withColumn("node", F.xxhash64("vector")), "vectors")
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
-    means = (classes.select(F.size("vector").alias("size"), length.alias("length"), F.posexplode("vector"))
+    # Scaled by the largest component first, since squares of tiny ones would be zero.
+    largest = F.array_max(F.transform("vector", lambda x: F.abs(x.cast("double"))))
+    scaled = (classes.select("vector", largest.alias("largest"))
+              .select(F.transform("vector", lambda x: x.cast("double") / F.col("largest")).alias("vector")))
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
+    means = (scaled.select(F.size("vector").alias("size"), length.alias("length"), F.posexplode("vector"))
              .groupBy("size", "pos").agg(F.avg(F.col("col") / F.col("length")).alias("mean"), F.count("*").alias("rows"))
              .orderBy("size", "pos").toPandas())
     centres = {size: part["mean"].to_numpy() for size, part in means.groupby("size")}

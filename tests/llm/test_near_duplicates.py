@@ -87,3 +87,9 @@ def test_vectors_match_brute_force(spark, monkeypatch):
     first = len(values)
     assert [(got[i].n_links, got[i].component_id) for i in range(first, first + 6)] == [(0, i) for i in range(first, first + 6)]
     assert [(got[i].n_links, got[i].component_id) for i in (first + 6, first + 7)] == [(1, first + 6)] * 2
+
+
+def test_tiny_and_huge_vectors_link_by_direction(spark):
+    rows = [(1, [1e-170, 2e-170]), (2, [1e170, 2e170]), (3, [1.0, 2.0]), (4, [-1.0, 2.0]), (5, [5e-324, 0.0])]
+    got = vector_dedup.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(1, 2, 1), (2, 2, 1), (3, 2, 1), (4, 0, 4), (5, 0, 5)]
