@@ -8,6 +8,7 @@ from strata.functions.columns import (
     nan_as_null,
     newest_first,
     normalized_category,
+    row_digest,
     row_fingerprint,
     service_day,
     smallest_first,
@@ -23,6 +24,7 @@ __all__ = [
     "nan_as_null",
     "newest_first",
     "normalized_category",
+    "row_digest",
     "row_fingerprint",
     "service_day",
     "smallest_first",

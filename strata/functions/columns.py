@@ -10,6 +10,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata import schema as S
 
@@ -129,3 +130,11 @@ def row_fingerprint(columns: Sequence[str]) -> Column:
     fields compare equal inside a struct grouping key, NaN equals NaN, and
     arrays compare element by element in order."""
     return F.struct(*[F.col(c) for c in columns])
+
+
+def row_digest(schema: T.StructType) -> Column:
+    """A 128-bit hash of a row of plain columns and arrays, in place of the row
+    where it would be shuffled only to be compared.  NULL differs from every value."""
+    values = [F.to_json(f.name) if isinstance(f.dataType, T.ArrayType) else F.col(f.name) for f in schema.fields]
+    content = [*values, *[F.col(f.name).isNull() for f in schema.fields]]
+    return F.struct(F.xxhash64(*content).alias("a"), F.xxhash64(F.lit(1), *content).alias("b"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions import failure_reasons, month_start, version_sort
+from strata.functions import failure_reasons, month_start, row_digest, version_sort
 from strata.operators.history import latest_row
 from strata.operators.latest import latest_per_key
 from strata.operators.percentiles import attach, exact_percentiles
@@ -19,19 +19,51 @@ MICROS_PER_DAY = 86_400_000_000
 SLICE_BITS = 30
 
 
-def late_arrivals(events: DataFrame) -> DataFrame:
+# Claims with at most this many versions have them compared pair by pair.
+MOST_PAIRED = 200
+
+
+def late_arrivals(events: DataFrame, most_paired: int = MOST_PAIRED) -> DataFrame:
     """Versions that reached the broker after a newer version of their claim,
     with the number of newer versions that came first.
 
+    The few versions of an ordinary claim are compared with each other.  Claims
+    with more than ``most_paired`` are counted without pairs, spread over tasks.
+    Exact copies of a row are recognised by a 128-bit hash, so only times and
+    hashes are shuffled.
+    """
+    versions = (events.dropna(subset=["claim_id", "received_at", "enqueued_at"])
+                .select("claim_id", F.unix_micros("received_at").alias("version"), F.unix_micros("enqueued_at").alias("arrival"),
+                        row_digest(events.schema).alias("_row")).distinct()
+                .groupBy("claim_id", "version", "arrival").agg(F.count("*").alias("copies")))
+    many = F.broadcast(versions.groupBy("claim_id").agg(F.count("*").alias("n")).where(F.col("n") > most_paired).select("claim_id"))
+    late = _late_by_pairs(versions.join(many, "claim_id", "left_anti")).unionByName(
+        _late_by_bits(versions.join(many, "claim_id", "left_semi")))
+    return (late.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select("claim_id", F.timestamp_micros("version").alias("received_at"),
+                    F.timestamp_micros("arrival").alias("enqueued_at"), "newer_versions"))
+
+
+def _late_by_pairs(versions: DataFrame) -> DataFrame:
+    """Late versions of claims that have few."""
+    def overtook(r: Column) -> Column:
+        newer = F.filter("all", lambda s: (s["version"] > r["version"]) & (s["arrival"] < r["arrival"]))
+        return F.aggregate(newer, F.lit(0).cast("long"), lambda total, s: total + s["copies"])
+
+    claims = versions.groupBy("claim_id").agg(F.collect_list(F.struct("version", "arrival", "copies")).alias("all")).where(F.size("all") > 1)
+    counted = F.transform("all", lambda r: F.struct(*[r[c].alias(c) for c in ("version", "arrival", "copies")], overtook(r).alias("newer_versions")))
+    return claims.select("claim_id", F.inline(counted)).where("newer_versions > 0")
+
+
+def _late_by_bits(versions: DataFrame) -> DataFrame:
+    """Late versions of claims that have very many.
+
     Version times are compared bit by bit: of two times, the later one has the
     first bit in which they differ.  At each bit, versions with equal leading
     bits form a group, in which earlier arrivals are a running count.  Most
     groups arrived in order and are dropped at once.  Versions are never paired,
     and a claim with very many of them is spread over groups and time slices.
     """
-    whole = events.dropna(subset=["claim_id", "received_at", "enqueued_at"]).distinct()
-    versions = whole.groupBy("claim_id", F.unix_micros("received_at").alias("version"),
-                             F.unix_micros("enqueued_at").alias("arrival")).agg(F.count("*").alias("copies"))
     amended = (versions.groupBy("claim_id").agg(F.min("version").alias("first"), F.max("version").alias("last"))
                .where("last > first"))
     bits = F.sequence(F.lit(0), F.ceil(F.log2(F.col("last") - F.col("first"))).cast("int"))
@@ -52,10 +84,7 @@ def late_arrivals(events: DataFrame) -> DataFrame:
     return (mixed.join(slices, [*group, "slice"])
             .withColumn("overtook", F.col("before") + F.coalesce(F.sum("newer_copies").over(inside), F.lit(0)))
             .where("NOT newer").groupBy("claim_id", "version", "arrival", "copies")
-            .agg(F.sum("overtook").alias("newer_versions")).where("newer_versions > 0")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select("claim_id", F.timestamp_micros("version").alias("received_at"),
-                    F.timestamp_micros("arrival").alias("enqueued_at"), "newer_versions"))
+            .agg(F.sum("overtook").alias("newer_versions")).where("newer_versions > 0"))
 
 
 def adjudication_turnaround(events: DataFrame) -> DataFrame:

@@ -66,3 +66,13 @@ def test_late_arrivals_match_brute_force(spark):
     want = [(r[0], r[1], r[2], n) for r in whole
             if (n := sum(s[0] == r[0] and s[1] > r[1] and s[2] < r[2] for s in whole))]
     assert sorted(tuple(r) for r in got.collect()) == sorted(want)
+
+
+@pytest.mark.parametrize("most_paired", [1, 20])
+def test_late_arrivals_are_the_same_with_and_without_pairs(spark, most_paired):
+    draw, start = random.Random(5), dt.datetime(2024, 5, 1)
+    rows = [(draw.choice("aaaabc"), *(start + dt.timedelta(minutes=draw.randrange(90)) for _ in "rq"), draw.choice([None, "x"]), draw.choice([None, "x"]))
+            for _ in range(80)]
+    events = spark.createDataFrame(rows, "claim_id string, received_at timestamp, enqueued_at timestamp, payer_id string, status string")
+    got, want = (sorted(map(tuple, lifecycle.late_arrivals(events, n).collect())) for n in (most_paired, 1000))
+    assert got == want != []
