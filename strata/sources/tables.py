@@ -57,10 +57,14 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], m
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
-                         max_records_per_file: int = 5_000_000) -> None:
+                         max_records_per_file: int = 5_000_000, gathered: bool = False) -> None:
     """Replace exactly the partitions present in ``df``; all other partitions
-    of the table stay as they are.  ``df`` must not read from ``path``."""
-    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
+    of the table stay as they are.  ``df`` must not read from ``path``.
+
+    ``gathered`` tells that ``df`` reads a table with the same partitions.  Its
+    files already hold one partition each, so the rows aren't shuffled again."""
+    rows = df if gathered else df.hint("rebalance", *partition_cols)
+    (rows.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .option("maxRecordsPerFile", max_records_per_file)
        .partitionBy(*partition_cols).parquet(path))

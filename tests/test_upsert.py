@@ -213,3 +213,11 @@ def test_silver_is_whole_after_a_stop_in_the_swap(spark, stop, lost_partition):
     assert current() == whole and refine.pending_swap(spark, silver) is None
     assert T.read_table(spark, silver, S.SILVER_SCHEMA).count() == len(whole)
     assert any(part["claim_month"].startswith("2024-02") for part in outcome.touched)
+
+
+def test_gathered_rows_replace_only_their_partitions(spark):
+    path, staged = fresh(spark, "gathered"), fresh(spark, "gathered-staged")
+    T.write_partitioned(spark.createDataFrame([(1, "a"), (2, "b"), (3, "b")], "n int, p string"), path, ["p"])
+    T.write_partitioned(spark.createDataFrame([(4, "b"), (5, "c")], "n int, p string"), staged, ["p"])
+    T.overwrite_partitions(spark.read.parquet(staged), path, ["p"], gathered=True)
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [(1, "a"), (4, "b"), (5, "c")]
