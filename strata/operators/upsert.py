@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata import schema as S
@@ -26,6 +26,8 @@ from strata.functions import greatest_first, newest_first
 
 PARTS = list(S.SILVER_PARTITIONS)
 KEY = S.CLAIM_KEY
+# A partition with more rows than this is merged by several tasks.
+ROWS_PER_TASK = 1_000_000
 
 
 def incoming_wins(incoming_ts: Column, stored_ts: Column) -> Column:
@@ -126,6 +128,26 @@ class MergePlan:
         kept = stored_in_affected.join(self.dropped, [KEY, *PARTS], "left_anti")
         return kept.unionByName(self.landing.select(*stored_in_affected.columns))
 
+    def gathered_partitions(self, incoming: DataFrame, stored_in_affected: DataFrame) -> DataFrame:
+        """The rows of :meth:`rebuilt_partitions`, gathered by partition, ready to be written.
+
+        Joins would shuffle whole rows by claim, and the write once more by partition.
+        Here stored rows, incoming rows and the short decisions about them meet in
+        the task that writes their partition, so each row is shuffled once."""
+        columns, mark = stored_in_affected.columns, F.col("_mark")
+        landing = self.classified.where(F.col("action").isin("insert", "update")).select(
+            KEY, *[F.col(f"new_{p}").alias(p) for p in PARTS]).dropna(subset=[KEY])
+        largest = (stored_in_affected.select(*PARTS).unionByName(incoming.select(*PARTS))
+                   .groupBy(*PARTS).count().agg(F.max("count")).first()[0] or 0)
+        rows = stored_in_affected.withColumn("_mark", F.lit("stored"))
+        for other, name in ((incoming.select(*columns), "incoming"), (self.dropped.dropna(), "drop"), (landing, "land")):
+            rows = rows.unionByName(other.withColumn("_mark", F.lit(name)), allowMissingColumns=True)
+        share = F.pmod(F.xxhash64(KEY), F.lit(1 + largest // ROWS_PER_TASK))
+        claim = Window.partitionBy(*PARTS, "_share", KEY)
+        decided = rows.withColumn("_share", share).repartition(*PARTS, "_share").withColumns({
+            "_drop": F.max(mark == "drop").over(claim), "_land": F.max(mark == "land").over(claim)})
+        return decided.where(((mark == "stored") & ~F.col("_drop")) | ((mark == "incoming") & F.col("_land"))).select(*columns)
+
 
 def plan_from(incoming: DataFrame, classified: DataFrame) -> MergePlan:
     """A merge plan from a (possibly staged) classification."""

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Merges write most rows of a table anew, which zstd stores in fewer bytes than the default.
+CODEC = "zstd"
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists in the cluster file system."""
@@ -47,11 +50,14 @@ def read_table(spark: SparkSession, path: str | Sequence[str], schema: T.StructT
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], mode: str = "errorifexists",
-                      max_records_per_file: int = 5_000_000) -> None:
+                      max_records_per_file: int = 5_000_000, gathered: bool = False) -> None:
     """Write a new partitioned table.  ``rebalance`` lets adaptive execution
     size the write tasks by data volume, so a large partition is split over
-    several files and small ones are not scattered over many tasks."""
-    (df.hint("rebalance", *partition_cols).write.mode(mode)
+    several files and small ones are not scattered over many tasks.
+
+    ``gathered`` tells that the rows of a partition are in few tasks already."""
+    rows = df if gathered else df.hint("rebalance", *partition_cols)
+    (rows.write.mode(mode).option("compression", CODEC)
        .option("maxRecordsPerFile", max_records_per_file)
        .partitionBy(*partition_cols).parquet(path))
 
@@ -64,7 +70,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
     ``gathered`` tells that ``df`` reads a table with the same partitions.  Its
     files already hold one partition each, so the rows aren't shuffled again."""
     rows = df if gathered else df.hint("rebalance", *partition_cols)
-    (rows.write.mode("overwrite")
+    (rows.write.mode("overwrite").option("compression", CODEC)
        .option("partitionOverwriteMode", "dynamic")
        .option("maxRecordsPerFile", max_records_per_file)
        .partitionBy(*partition_cols).parquet(path))
@@ -72,7 +78,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
 
 def append_rows(df: DataFrame, path: str) -> None:
     """Append to an unpartitioned table without touching stored files."""
-    df.write.mode("append").parquet(path)
+    df.write.mode("append").option("compression", CODEC).parquet(path)
 
 
 def _sql_literal(value: str | None, dtype: T.DataType) -> str:

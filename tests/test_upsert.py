@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata import schema as S
-from strata.operators import upsert, validate
+from strata.operators import latest, upsert, validate
+from strata.operators.latest import rows_of_keys
 from strata.plans import refine
 from strata.session import shared_dir
 from strata.sources import tables as T
@@ -242,3 +243,51 @@ def test_waiting_versions_show_at_once_and_are_merged_together(spark):
     run(spark, [event(claim_id="K1", received_at=DAY + hour)], f"{root}/late", f"{root}/rejects")
     assert refine.waiting_versions(spark, f"{root}/late") == (None, [])
     assert refine.read_silver(spark, f"{root}/late").where("claim_id = 'W'").count() == 1
+
+
+@pytest.fixture
+def large_joins(spark):
+    """Joins as Spark plans them on large tables."""
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    yield
+    for k, value in before.items():
+        spark.conf.unset(k) if value is None else spark.conf.set(k, value)
+
+
+def test_merge_shuffles_whole_rows_once(spark, large_joins, monkeypatch):
+    monkeypatch.setattr(upsert, "ROWS_PER_TASK", 2)
+    later = DAY + dt.timedelta(days=1)
+    stored = silver_from(spark, [event(claim_id=c) for c in "ABCD"])
+    incoming = silver_from(spark, [event(claim_id="A", received_at=later), event(claim_id="B", service_date=FEB, received_at=later),
+                                   event(claim_id="C", claim_amount=7.0), event(claim_id="N")])
+    folder = fresh(spark, "once")
+    for df, name in ((stored.unionByName(stored.where("claim_id = 'C'").withColumn("claim_type", F.lit("VISION"))), "stored"), (incoming, "incoming")):
+        df.write.parquet(f"{folder}/{name}")
+    stored, incoming = (T.read_table(spark, f"{folder}/{name}", S.SILVER_SCHEMA) for name in ("stored", "incoming"))
+    upsert.classify(incoming, stored, include_kept=False).write.parquet(f"{folder}/decisions")
+    plan = upsert.plan_from(incoming, spark.read.parquet(f"{folder}/decisions"))
+    gathered, joined = plan.gathered_partitions(incoming, stored), plan.rebuilt_partitions(stored)
+    rows, expected = (sorted(map(str, df.select(*S.SILVER_COLUMNS).collect())) for df in (gathered, joined))
+    assert rows == expected and len(rows) == 5
+    assert gathered._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_rows_limited_to_new_claims_are_shuffled_once_for_their_latest_version(spark, large_joins):
+    later = DAY + dt.timedelta(days=1)
+    events = bronze(spark, [event(claim_id=c, received_at=t) for c in (None, "", "A", "B") for t in (DAY, later)])
+    named = spark.createDataFrame([(None,), ("",), ("A",)], "claim_id string")
+    newest = refine.latest_versions(rows_of_keys(events, "claim_id", named), joined=True)
+    assert {(r.claim_id, r.received_at) for r in newest.collect()} == {(c, later) for c in (None, "", "A")}
+    plan = newest._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning(coalesce(claim_id" in line for line in plan.splitlines()) == 1
+    assert "WindowGroupLimit" in plan and "Exchange hashpartitioning(claim_id" not in plan
+
+
+def test_keys_whose_hashes_share_a_bit_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(latest, "FILTER_BITS", 64)
+    keys = spark.range(500).select(F.col("id").cast("string").alias("k"))
+    got = rows_of_keys(keys, "k", keys.where("k % 7 = 0"))
+    assert {int(r.k) for r in got.collect()} == set(range(0, 500, 7))
