@@ -6,7 +6,9 @@ from strata import schema as S
 from strata.operators import messages as M
 from strata.operators.compare import compared
 from strata.plans import ingest, refine
+from strata.session import shared_dir
 from strata.sources import layers
+from strata.sources.tables import subfolders
 from tests.conftest import scale_dir
 
 
@@ -31,6 +33,23 @@ def test_stopped_ingest_resumes_without_loss_or_repeats(spark):
     assert got == {"bronze": (M.accepted_events(decoded).count(), 0, 0), "dead_letter": (M.dead_letters(decoded).count(), 0, 0)}
 
 
+def test_a_resumed_ingest_takes_full_batches(spark, tmp_path):
+    # Made-up messages, enough for eight files.
+    messages = spark.range(8000).selectExpr(
+        """CAST(concat('{"claim_id":"C', id, '","member_id":"M"}') AS BINARY) AS body""", "0 AS partition_id",
+        "CAST(id AS STRING) AS offset", "id AS sequence_number", "TIMESTAMP'2024-01-15 00:00:00' AS enqueued_time",
+        "CAST(NULL AS STRING) AS partition_key")
+    messages.coalesce(1).write.parquet(f"{tmp_path}/claim_messages.parquet")
+    runs = f"{shared_dir(spark)}/strata-runs"
+    before = set(subfolders(spark, runs))
+    got = {r.sink: r[1:] for r in ingest.ingest_restart_resume(spark, str(tmp_path)).collect()}
+    assert got == {"bronze": (8000, 0, 0), "dead_letter": (0, 0, 0)}
+    (run,) = set(subfolders(spark, runs)) - before
+    for sink in ("bronze", "dead_letters"):
+        batches = [name for name in subfolders(spark, f"{runs}/{run}/checkpoints_clean/{sink}/commits") if name.isdigit()]
+        assert len(batches) == 1
+
+
 def test_added_field_reads_as_null_in_older_rows(spark):
     base = scale_dir("sf0.001")
     got, old = ingest.ingest_schema_evolution(spark, base), layers.load(spark, base, "claim_events")
